@@ -1,0 +1,18 @@
+"""Spreading small inputs over the cluster's cores.
+
+A table landed as one small file is read by a single task. When a scan
+yields fewer partitions than the session's default parallelism, a round-robin
+repartition spreads the rows so parsing uses every core. Large inputs already
+have many partitions and are left alone, so this never adds a shuffle at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; invalid JSON gives null instead of failing the task."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; text that is not exactly one JSON value gives null.
+
+    The VARIANT parser stops after the first value and ignores what follows
+    (`{"a":1}\n{"b":2}` would pass), so the text is first checked to hold a
+    single value: wrapped in brackets it must be a one-element array.
+    """
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(single, F.try_parse_json(text))
 
 
 def field(v: Column, path: str) -> Column:

@@ -16,6 +16,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sluice.functions import json_values as J
 from sluice.functions.text import is_blank
@@ -62,7 +63,7 @@ def decode_strict(records: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def gunzip(blobs: pd.Series) -> pd.Series:
     """Decompress whole gzip streams; a cut-off or corrupt stream gives null."""
     def one(b):

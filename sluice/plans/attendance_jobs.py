@@ -253,10 +253,16 @@ def snake_case_landing(spark: SparkSession, root: str, keep: str = "last") -> Da
     return spark.createDataFrame(plan, "source_name string, target_name string, kept boolean")
 
 
-def write_attendance_clustered(spark: SparkSession, root: str, table: str = "attendance_typed_clustered",
+def write_attendance_clustered(spark: SparkSession, root: str, table: str | None = None,
                                buckets: int = 8, out: str | None = None) -> DataFrame:
-    """Create the typed table, if absent, bucketed by student and sorted by attendance date."""
+    """Create the typed table, if absent, bucketed by student and sorted by attendance date.
+
+    Without a name, the table is named after the landing root, so each root
+    has its own clustered table and creating it again changes nothing.
+    """
+    import hashlib
     from sluice.sinks.clustered import create_clustered
+    table = table or "attendance_typed_clustered_" + hashlib.sha1(root.encode()).hexdigest()[:10]
     if not spark.catalog.tableExists(table):
         out = out or work_dir(spark, "attendance")
         create_clustered(typed_table(spark, root), table, f"{out}/{table}", "student_id", "attendance_date", buckets)
@@ -281,3 +287,23 @@ def approx_minutes_late_quantiles(spark: SparkSession, root: str, accuracy: int
             .agg(F.count(F.lit(1)).alias("tardy_rows"), q.alias("q"))
             .select("schoolId", "tardy_rows", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
+
+
+# Reference SQL (DuckDB, tables as views) stating what two of the reports return.
+ATTENDANCE_PARTITIONS_SQL = """
+SELECT year, month, day,
+       printf('%04d-%02d-%02d', year, month, day) AS partition,
+       count(*) AS rows
+FROM attendance_landing
+GROUP BY year, month, day
+ORDER BY year, month, day
+"""
+
+DUPLICATE_ATTENDANCE_IDS_SQL = """
+SELECT id, count(*) AS occurrences, count(DISTINCT modifiedOn) AS distinct_versions
+FROM attendance_landing
+WHERE id IS NOT NULL
+GROUP BY id
+HAVING count(*) >= 2
+ORDER BY occurrences DESC, id
+"""

@@ -166,3 +166,12 @@ def attendance_nightly_run(spark: SparkSession, root: str, out: str | None = Non
     spark.createDataFrame([(fetched.count(),)], "fetched long").withColumn(
         "finished_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/run_history")
     return typed
+
+
+# Reference SQL (DuckDB, tables as views) for the pending (run, school) pairs.
+PENDING_SCHOOLS_SQL = """
+SELECT r.run_id, s.school_id
+FROM (SELECT DISTINCT run_id FROM attendance_pages) r,
+     (SELECT DISTINCT school_id FROM schools WHERE school_id IS NOT NULL) s
+WHERE NOT EXISTS (SELECT 1 FROM fetch_ledger l WHERE l.run_id = r.run_id AND l.school_id = s.school_id)
+"""

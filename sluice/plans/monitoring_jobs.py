@@ -49,3 +49,25 @@ def filter_logs(spark: SparkSession, root: str, group: str = DEVICE_LOGS, as_of:
 def latest_log_streams(spark: SparkSession, root: str, group: str = DEVICE_LOGS,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return M.latest_log_streams(_logs(spark, root, group), as_of)
+
+
+# Reference SQL (DuckDB, tables as views) for the error signature counts.
+ERROR_SIGNATURES_SQL = """
+WITH m AS (SELECT message FROM log_lines WHERE log_group = '/fn/recruit-hook-receiver'),
+c AS (
+  SELECT
+    coalesce(sum((length(message) - length(replace(message, '''NoneType'' object has no attribute ''get''', '')))
+                 // length('''NoneType'' object has no attribute ''get''')), 0) AS none_body,
+    coalesce(sum((length(message) - length(replace(message, 'request_id', ''))) // 10), 0) AS request_id_hits,
+    coalesce(bool_or(contains(message, 'AttributeError')), false) AS has_attr,
+    coalesce(sum((length(message) - length(replace(message, 'AccessDenied', ''))) // 12), 0) AS denied_hits,
+    coalesce(bool_or(contains(lower(message), 'sendmessage')), false) AS has_send,
+    coalesce(sum(len(regexp_extract_all(' ' || message || ' ', '[^0-9A-Za-z]500[^0-9A-Za-z]'))), 0) AS s500,
+    coalesce(sum(len(regexp_extract_all(' ' || message || ' ', '[^0-9A-Za-z]200[^0-9A-Za-z]'))), 0) AS s200
+  FROM m)
+SELECT 'none_body' AS signature, none_body::BIGINT AS occurrences FROM c
+UNION ALL SELECT 'context_error', CASE WHEN has_attr THEN request_id_hits ELSE 0 END::BIGINT FROM c
+UNION ALL SELECT 'queue_permission', CASE WHEN has_send THEN denied_hits ELSE 0 END::BIGINT FROM c
+UNION ALL SELECT 'status_500', s500::BIGINT FROM c
+UNION ALL SELECT 'status_200', s200::BIGINT FROM c
+"""

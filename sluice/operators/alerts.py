@@ -85,7 +85,7 @@ SCHEMA_KEYS = ["alertType", "deviceSerial", "networkId", "organizationId"]
 
 
 def _extract(alert: Column, fields) -> list[Column]:
-    """First projection: one raw extraction per field, so later steps reference columns.
+    """First projection: one raw extraction per field, so later steps read columns.
 
     `_s_<name>` is the value as text (null for absent or JSON null); numeric
     kinds are also read straight from the VARIANT as `_v_<name>`.

@@ -289,7 +289,7 @@ def approx_minutes_late_quantiles(spark: SparkSession, root: str, accuracy: int
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
 
 
-# Reference SQL (DuckDB, tables as views) stating what two of the reports return.
+# DuckDB SQL over the tables as views, stating what two of the reports return.
 ATTENDANCE_PARTITIONS_SQL = """
 SELECT year, month, day,
        printf('%04d-%02d-%02d', year, month, day) AS partition,

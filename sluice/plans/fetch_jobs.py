@@ -168,7 +168,7 @@ def attendance_nightly_run(spark: SparkSession, root: str, out: str | None = Non
     return typed
 
 
-# Reference SQL (DuckDB, tables as views) for the pending (run, school) pairs.
+# DuckDB SQL over the tables as views, stating the pending (run, school) pairs.
 PENDING_SCHOOLS_SQL = """
 SELECT r.run_id, s.school_id
 FROM (SELECT DISTINCT run_id FROM attendance_pages) r,

@@ -51,7 +51,7 @@ def latest_log_streams(spark: SparkSession, root: str, group: str = DEVICE_LOGS,
     return M.latest_log_streams(_logs(spark, root, group), as_of)
 
 
-# Reference SQL (DuckDB, tables as views) for the error signature counts.
+# DuckDB SQL over the tables as views, stating the error signature counts.
 ERROR_SIGNATURES_SQL = """
 WITH m AS (SELECT message FROM log_lines WHERE log_group = '/fn/recruit-hook-receiver'),
 c AS (

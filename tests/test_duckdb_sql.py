@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB over the same tables."""
+"""Queries compared with SQL stating their results, run by DuckDB over the same tables."""
 
 import duckdb
 import pytest
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, job, sql):
     root = f"{data_root}/{folder}"
     con = duckdb.connect()
     for t in TABLES:

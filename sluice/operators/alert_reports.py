@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.times import parse_iso_utc, utc, utc_day_start
@@ -96,13 +96,8 @@ def latest_alerts(table: DataFrame, n: int = 20) -> DataFrame:
     top = (table.where(F.col("occurred_at").isNotNull())
            .select("occurred_at", "lambda_request_id", "device_serial", "alert_type_id", "alert_level")
            .orderBy(*order).limit(n))
-    return top.select(F.row_number().over(_global_order(order)).cast("int").alias("rank"), "*")
-
-
-def _global_order(order):
-    from pyspark.sql import Window
-    # Ranks at most n rows that a limit already reduced, so one partition is fine.
-    return Window.orderBy(*order)
+    # The window ranks at most n rows that the limit already reduced, so one partition is fine.
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
 
 def threshold_alerts(table: DataFrame, limit_celsius: float = 30.0) -> DataFrame:

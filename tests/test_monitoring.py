@@ -1,6 +1,7 @@
 """Monitoring reports against brute-force computations."""
 
 import collections
+import datetime as dt
 import re
 
 from sluice.plans import monitoring_jobs as M
@@ -8,7 +9,6 @@ from tests.conftest import read_rows
 
 
 def test_error_signatures(spark, sf):
-    msgs = [r[0] for r in read_rows(sf, "log_lines", "message") if True]
     groups = read_rows(sf, "log_lines", "log_group, message")
     msgs = [m for g, m in groups if g == "/fn/recruit-hook-receiver"]
     want = {
@@ -32,7 +32,7 @@ def test_metric_buckets(spark, sf):
     assert len(got) == len(want)
     for r in got:
         vals = [v for v in want[(r["entity"], r["metric"], int(r["bucket_start"].replace(
-            tzinfo=__import__("datetime").timezone.utc).timestamp()))] if v is not None]
+            tzinfo=dt.timezone.utc).timestamp()))] if v is not None]
         assert r["points"] == len(vals)
         assert abs(r["sum_value"] - sum(vals)) < 1e-6
 

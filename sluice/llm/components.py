@@ -17,7 +17,13 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     Links from a node to itself and repeated links are fine; links with a null take no part.
     """
     spark = links.sparkSession
-    edges = links.where("a is not null and b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = work_dir(spark, "components")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    edges = written(links.where("a is not null and b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     before = None
     for _ in range(most_rounds):
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
@@ -26,9 +32,7 @@ def components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
             low.select("a", F.col("low").alias("b")))
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         edges = edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select("a", "low")).distinct()
-        path = work_dir(spark, "components")
-        edges.write.parquet(path)
-        edges = spark.read.parquet(path)
+        edges = written(edges)
         now = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if now == before:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

@@ -17,11 +17,15 @@ def parse(text: Column) -> Column:
     """JSON text to VARIANT; text that is not exactly one JSON value gives null.
 
     The VARIANT parser stops after the first value and ignores what follows
-    (`{"a":1}\n{"b":2}` would pass), so the text is first checked to hold a
-    single value: wrapped in brackets it must be a one-element array.
+    (`{"a":1}\n{"b":2}` would pass), so the text is parsed as the first element
+    of a list whose second is a mark made from the text: only if the mark comes
+    right after it was the text one whole value. Of a repeated key, the last value counts.
     """
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(single, F.try_parse_json(text))
+    mark = F.concat(F.lit("k"), F.hex(F.xxhash64(text)))
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    # the lambda binds the parsed list, so it is parsed once
+    return F.get(F.transform(F.array(both), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == mark, F.try_variant_get(v, "$[0]", "variant"))), 0)
 
 
 def field(v: Column, path: str) -> Column:
@@ -32,9 +36,9 @@ def field(v: Column, path: str) -> Column:
 def kind(v: Column) -> Column:
     """JSON type of a value: object, array, string, integer, float, boolean or null.
 
-    Integers are whole numbers without fraction or exponent (the parser keeps
-    big ones as DECIMAL(p, 0)); any number with a fraction or an exponent is a
-    float. SQL null (absent) stays null.
+    Integers are whole numbers written without fraction or exponent. The parser keeps
+    1.0 as DECIMAL(1, 0) and also integers too big for a long, so a whole decimal is an
+    integer only if no long holds it. SQL null (absent) stays null.
     """
     s = F.schema_of_variant(v)
     return (
@@ -45,7 +49,7 @@ def kind(v: Column) -> Column:
         .when(s == "BOOLEAN", "boolean")
         .when(s == "VOID", "null")
         .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when(s.rlike(r"^DECIMAL\(\d+,0\)$") & F.try_variant_get(v, "$", "bigint").isNull(), "integer")
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "float")
         .otherwise(F.lower(s))
     )

@@ -129,8 +129,10 @@ def _typed_columns(fields, clean: str = "_clean") -> tuple[list[Column], Column]
             continue
         if kind == "timestamp":
             value = parse_iso_utc(t)
-        elif kind in ("long", "double"):
-            value = F.col(f"_v_{name}")
+        elif kind == "long":  # 12.7 and true would also cast to a long
+            value = F.when(t.try_cast("decimal(38,10)") == F.col(f"_v_{name}"), F.col(f"_v_{name}"))
+        elif kind == "double":
+            value = F.when(~t.isin("true", "false"), F.col(f"_v_{name}"))
         elif kind == "boolean":
             word = F.lower(F.trim(t))
             value = F.when(word == "true", F.lit(True)).when(word == "false", F.lit(False))

@@ -20,7 +20,6 @@ from sluice.operators import alerts as A
 from sluice.session import ensure_utc, work_dir
 from sluice.sinks.alert_table import write_alert_load
 from sluice.sources.tables import read_table
-from sluice.sources.spread import spread
 
 # Reporting instant used when a caller gives none: end of the landed span.
 DEFAULT_AS_OF = "2025-03-29T00:00:00Z"
@@ -28,7 +27,7 @@ DEFAULT_AS_OF = "2025-03-29T00:00:00Z"
 
 def alert_load(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> A.AlertLoad:
     ensure_utc(spark)
-    return A.stage_alert_lines(spread(read_table(spark, root, "alert_lines")), as_of)
+    return A.stage_alert_lines(read_table(spark, root, "alert_lines"), as_of)
 
 
 def alert_table(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
@@ -71,7 +70,7 @@ def replay_alert_archive(spark: SparkSession, root: str, as_of: str | dt.datetim
     """Replay archived documents into the alert table, tagged as historical, raw JSON kept."""
     ensure_utc(spark)
     out = out or work_dir(spark, "alerts")
-    load = A.stage_archive_documents(spread(read_table(spark, root, "alert_archive")), as_of)
+    load = A.stage_archive_documents(read_table(spark, root, "alert_archive"), as_of)
     write_alert_load(load, out, mode="append")
     return spark.read.parquet(f"{out}/table")
 
@@ -85,7 +84,7 @@ def repair_alert_columns(spark: SparkSession, root: str, as_of: str | dt.datetim
     """
     ensure_utc(spark)
     out = out or work_dir(spark, "alerts")
-    naive = A.naive_rows(spread(read_table(spark, root, "alert_lines")), as_of).drop("file_path", "line_no")
+    naive = A.naive_rows(read_table(spark, root, "alert_lines"), as_of).drop("file_path", "line_no")
     repaired = A.repair_columns(naive).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         repaired.drop("repaired").write.mode("overwrite").parquet(f"{out}/repaired_table")
@@ -98,12 +97,12 @@ def repair_alert_columns(spark: SparkSession, root: str, as_of: str | dt.datetim
 
 def compact_alert_rows(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     ensure_utc(spark)
-    return A.compact_rows(spread(read_table(spark, root, "alert_lines")), as_of)
+    return A.compact_rows(read_table(spark, root, "alert_lines"), as_of)
 
 
 def explode_alert_triggers(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return A.explode_triggers(spread(read_table(spark, root, "alert_lines")))
+    return A.explode_triggers(read_table(spark, root, "alert_lines"))
 
 
 def classify_alert_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.operators import profile as Q
 from sluice.session import ensure_utc
-from sluice.sources.spread import spread
 from sluice.sources.tables import read_table
 
 
 def _records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
     ensure_utc(spark)
-    docs = spread(read_table(spark, root, "alert_archive"))
+    docs = read_table(spark, root, "alert_archive")
     records = Q.archive_records(docs)
     total = records.count()
     return docs, records, total

@@ -17,8 +17,7 @@ from sluice.functions.times import parse_mdy, utc
 from sluice.operators import attendance as T
 from sluice.operators import pages as P
 from sluice.session import ensure_utc, work_dir
-from sluice.sources.spread import spread
-from sluice.sources.tables import read_table
+from sluice.sources.tables import not_in, read_if_there, read_table
 
 DEFAULT_AS_OF = "2025-03-29T00:00:00Z"
 
@@ -38,13 +37,6 @@ def typed_table(spark: SparkSession, root: str) -> DataFrame:
     return T.one_per_id(typed_rows(spark, root))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def load_typed(spark: SparkSession, landing_df: DataFrame, out: str) -> DataFrame:
     """Append landing rows to `<out>/typed`, new ids only, one row per id.
 
@@ -52,8 +44,8 @@ def load_typed(spark: SparkSession, landing_df: DataFrame, out: str) -> DataFram
     rows with a null id are rejected and counted in `<out>/load_counts`. A
     second run finds every id present and appends nothing.
     """
-    target = _read_or_none(spark, f"{out}/typed")
-    parts = T.partition_counts(landing_df)
+    target = read_if_there(spark, f"{out}/typed")
+    parts = not_in(T.partition_counts(landing_df), read_if_there(spark, f"{out}/partitions"), ["year", "month", "day"])
     parts.withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/partitions")
     rows = T.one_per_id(T.type_attendance(landing_df.where(F.col("id").isNotNull())))
     new = T.insert_new_ids(rows, target).persist(StorageLevel.MEMORY_AND_DISK)
@@ -85,10 +77,10 @@ def catch_up_attendance_days(spark: SparkSession, root: str, out: str | None = N
     """
     out = out or work_dir(spark, "attendance")
     land = landing(spark, root)
-    done = _read_or_none(spark, f"{out}/loaded_partitions")
+    done = read_if_there(spark, f"{out}/loaded_partitions")
     if done is not None:
         land = land.join(done.select("year", "month", "day"), ["year", "month", "day"], "left_anti")
-    target = _read_or_none(spark, f"{out}/typed")
+    target = read_if_there(spark, f"{out}/typed")
     rows = T.earliest_partition_rows(T.type_attendance(land.where(F.col("id").isNotNull())))
     new = T.insert_new_ids(rows, target)
     new.write.mode("append").parquet(f"{out}/typed")
@@ -180,7 +172,7 @@ def attendance_partitions(spark: SparkSession, root: str, out: str | None = None
     """Landed partitions in order with row counts; newly found ones are registered in `<out>/partitions`."""
     out = out or work_dir(spark, "attendance")
     parts = T.partition_counts(landing(spark, root))
-    known = _read_or_none(spark, f"{out}/partitions")
+    known = read_if_there(spark, f"{out}/partitions")
     new = parts if known is None else parts.join(known.select("year", "month", "day"),
                                                  ["year", "month", "day"], "left_anti")
     new.withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/partitions")
@@ -204,7 +196,7 @@ def compare_attendance_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def page_table_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every status-200 page, whatever the paging, with its page's run and school."""
-    pages = spread(read_table(spark, root, "attendance_pages")).where(F.col("status_code") == 200)
+    pages = read_table(spark, root, "attendance_pages").where(F.col("status_code") == 200)
     return pages.select("run_id", "school_id", "page_no",
                         F.posexplode(P.page_records(F.col("body"))).alias("record_index", "record"))
 

@@ -18,56 +18,38 @@ from sluice.operators import attendance as T
 from sluice.operators import pages as P
 from sluice.plans.attendance_jobs import drop_landed, landing, load_typed
 from sluice.session import ensure_utc, work_dir
-from sluice.sources.spread import spread
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_if_there, read_table
 
 FETCH_COLUMNS = ["run_id", "schoolId", "id", "studentId", "meetingTimeId", "meetingTime_id",
                  "meetingTime_friendlyName", "attendanceStatus", "date", "year", "month", "day"]
 
-# Upper bound on distinct fetch runs expanded per school in one pending computation.
-MAX_RUNS = 100_000
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
-def pending(schools: DataFrame, ledger: DataFrame, runs: list[str]) -> DataFrame:
+def pending_schools(spark: SparkSession, root: str) -> DataFrame:
     """(run_id, school_id) pairs of listed schools without a ledger row for that run.
 
-    Every listed school is expected once per run, so each school row is
-    expanded to the (few) run ids; the ledger is then anti-joined.
+    Every listed school is expected once per run, so the result itself is runs times schools, less what is done.
+    The run ids are gathered into one row, which every school row is expanded by.
     """
-    listed = schools.where(F.col("school_id").isNotNull()).select("school_id").distinct()
-    expected = listed.select(F.explode(F.array(*[F.lit(r) for r in runs]).cast("array<string>")).alias("run_id"),
-                             "school_id")
-    done = ledger.select("run_id", "school_id").distinct()
+    ensure_utc(spark)
+    runs = read_table(spark, root, "attendance_pages").agg(F.collect_set("run_id").alias("runs"))
+    listed = read_table(spark, root, "schools").where(F.col("school_id").isNotNull()).select("school_id").distinct()
+    expected = listed.join(runs).select(F.explode("runs").alias("run_id"), "school_id")
+    done = read_table(spark, root, "fetch_ledger").select("run_id", "school_id").distinct()
     return expected.join(done, ["run_id", "school_id"], "left_anti")
 
 
-def run_ids(pages: DataFrame) -> list[str]:
-    """Distinct run ids of the captured pages (one per nightly run, a small set)."""
-    runs = [r[0] for r in pages.select("run_id").distinct().limit(MAX_RUNS + 1).collect()]
-    if len(runs) > MAX_RUNS:
-        raise ValueError("too many fetch runs for one pending computation; filter the runs first")
-    return sorted(runs)
-
-
-def pending_schools(spark: SparkSession, root: str, extra_ledger: DataFrame | None = None) -> DataFrame:
-    ensure_utc(spark)
-    pages = read_table(spark, root, "attendance_pages")
-    ledger = read_table(spark, root, "fetch_ledger")
-    if extra_ledger is not None:
-        ledger = ledger.select("run_id", "school_id").unionByName(extra_ledger.select("run_id", "school_id"))
-    return pending(read_table(spark, root, "schools"), ledger, run_ids(pages))
+def pending_pages(spark: SparkSession, root: str, ledger: DataFrame | None) -> DataFrame:
+    """(run_id, school_id) pairs that have pages and a listed school, but no row in the landed or the given ledger."""
+    done = read_table(spark, root, "fetch_ledger").select("run_id", "school_id")
+    if ledger is not None:
+        done = done.unionByName(ledger.select("run_id", "school_id"))
+    captured = read_table(spark, root, "attendance_pages").select("run_id", "school_id").distinct()
+    return captured.join(read_table(spark, root, "schools"), "school_id", "left_semi").join(
+        done, ["run_id", "school_id"], "left_anti")
 
 
 def fetched_records(pages: DataFrame, todo: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records as landing rows with run_id, per-(run, school) outcome) for the pending schools."""
-    todo_pages = spread(pages).join(todo, ["run_id", "school_id"], "left_semi")
+    todo_pages = pages.join(todo, ["run_id", "school_id"], "left_semi")
     consumed = P.consumed_pages(todo_pages)
     outcome = consumed.groupBy("run_id", "school_id").agg(
         F.first("failed").alias("failed"),
@@ -89,10 +71,10 @@ def fetch_and_land(spark: SparkSession, root: str, out: str) -> DataFrame:
     """
     ensure_utc(spark)
     pages = read_table(spark, root, "attendance_pages")
-    prior_ledger = _read_or_none(spark, f"{out}/ledger")
-    todo = pending_schools(spark, root, prior_ledger)
+    prior_ledger = read_if_there(spark, f"{out}/ledger")
+    todo = pending_pages(spark, root, prior_ledger)
     landed = landing(spark, root)
-    prior_landing = _read_or_none(spark, f"{out}/landing_parquet")
+    prior_landing = read_if_there(spark, f"{out}/landing_parquet")
     if prior_landing is not None:
         landed = landed.select("schoolId", "date").unionByName(prior_landing.select("schoolId", "date"))
     rows, outcome = fetched_records(pages, todo)
@@ -127,7 +109,7 @@ def run_summary(spark: SparkSession, root: str, out: str | None = None) -> DataF
     The summary is appended to `<out>/run_history`.
     """
     ensure_utc(spark)
-    pages = spread(read_table(spark, root, "attendance_pages"))
+    pages = read_table(spark, root, "attendance_pages")
     consumed = P.consumed_pages(pages)
     per_school = consumed.groupBy("run_id", "school_id").agg(
         F.first("failed").alias("failed"),
@@ -143,8 +125,11 @@ def run_summary(spark: SparkSession, root: str, out: str | None = None) -> DataF
         F.sum("pages").cast("bigint").alias("pages"),
     )
     out = out or work_dir(spark, "fetch")
+    path = work_dir(spark, "run-summary")
+    summary.write.parquet(path)
+    summary = spark.read.parquet(path)
     summary.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/run_history")
-    return spark.read.parquet(f"{out}/run_history").drop("recorded_at")
+    return summary
 
 
 def attendance_nightly_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -158,7 +143,7 @@ def attendance_nightly_run(spark: SparkSession, root: str, out: str | None = Non
     out = out or work_dir(spark, "nightly")
     fetched = fetch_and_land(spark, root, out)
     enlarged = landing(spark, root)
-    landed_here = _read_or_none(spark, f"{out}/landing_parquet")
+    landed_here = read_if_there(spark, f"{out}/landing_parquet")
     if landed_here is not None:
         enlarged = enlarged.unionByName(
             landed_here.select(*[F.col(c).cast(t).alias(c) for c, t in T.LANDING_TYPES]))

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from sluice.operators import recruiting as H
 from sluice.session import ensure_utc, work_dir
-from sluice.sources.spread import spread
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_if_there, read_table
 
 
 def parse_request_body(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return H.request_payloads(spread(read_table(spark, root, "hook_requests")))
+    return H.request_payloads(read_table(spark, root, "hook_requests"))
 
 
 def receive_recruiting_hooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -27,7 +26,7 @@ def receive_recruiting_hooks(spark: SparkSession, root: str, out: str | None = N
     """
     ensure_utc(spark)
     out = out or work_dir(spark, "recruiting")
-    hooks = spread(read_table(spark, root, "hook_requests"))
+    hooks = read_table(spark, root, "hook_requests")
     events = H.enveloped_events(hooks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         hooks.select("request_id", "received_at", "event", F.to_date("received_at").alias("arrival_date")) \
@@ -36,10 +35,10 @@ def receive_recruiting_hooks(spark: SparkSession, root: str, out: str | None = N
         envelope = events.select(
             F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"), "source",
             F.col("request_id").alias("lambda_request_id"), "environment",
-            F.col("payload_json").alias("payload"), "status",
+            F.try_parse_json("payload_json").alias("payload"), "status",
             F.year(t).alias("year"), F.month(t).alias("month"), F.dayofmonth(t).alias("day"), F.hour(t).alias("hour"))
         envelope.write.mode("append").partitionBy("year", "month", "day", "hour").json(f"{out}/landing")
-        events.where(F.col("status") == "accepted").drop("payload_json").write.mode("append").parquet(f"{out}/feed")
+        events.where(F.col("status") == "accepted").write.mode("append").parquet(f"{out}/feed")
     finally:
         events.unpersist()
     return H.enveloped_events(hooks).drop("payload_json")
@@ -56,7 +55,13 @@ def backfill_recruiting(spark: SparkSession, root: str, dry_run: bool = False, o
     out = out or work_dir(spark, "recruiting")
     raw = read_table(spark, root, "recruit_raw")
     live = read_table(spark, root, "recruit_live")
+    before = read_if_there(spark, f"{out}/live")
+    if before is not None:  # rows that an earlier run inserted
+        live = live.unionByName(before.select(*live.columns))
     inserts, report = H.backfill(raw, live)
+    path = work_dir(spark, "backfill-report")
+    report.write.parquet(path)  # before the insert, which would change the counts
+    report = spark.read.parquet(path)
     if not dry_run:
         inserts.select(*live.columns).write.mode("append").partitionBy("table_name").parquet(f"{out}/live")
     inserted = F.when(F.col("status") == "ok", F.lit(0) if dry_run else F.col("missing_ids"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from sluice.operators import records as D
 from sluice.session import ensure_utc, work_dir
-from sluice.sources.spread import spread
 from sluice.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-03-29T00:00:00Z"
@@ -21,7 +20,7 @@ def decode_delivery_records(spark: SparkSession, root: str, out: str | None = No
     """
     ensure_utc(spark)
     out = out or work_dir(spark, "delivery")
-    decoded = D.decode_strict(spread(read_table(spark, root, "delivery_records"))).persist(
+    decoded = D.decode_strict(read_table(spark, root, "delivery_records")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         decoded.where(F.col("result") == "Ok").select("record_id", "out_data") \
@@ -37,5 +36,5 @@ def decode_delivery_records(spark: SparkSession, root: str, out: str | None = No
 
 def decode_delivery_lenient(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     ensure_utc(spark)
-    decoded = D.decode_lenient(spread(read_table(spark, root, "delivery_records")), as_of)
+    decoded = D.decode_lenient(read_table(spark, root, "delivery_records"), as_of)
     return decoded.select("record_id", "result", "kind", "text")

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,7 +39,8 @@ def build_session(master: str = "local[*]", app: str = "sluice", shuffle_partiti
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC; all day and hour boundaries are UTC."""
+    """Pin the session zone to UTC; all day and hour boundaries are UTC. Objects may repeat a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

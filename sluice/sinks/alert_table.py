@@ -6,11 +6,15 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from sluice.operators import alerts as A
+from sluice.sources.tables import not_in, read_if_there
 
 
 def write_alert_load(load: A.AlertLoad, out: str, mode: str = "append") -> None:
     """Write the four outputs of a load from one parse of the input.
 
+    Appending takes each input file or object once: those in `<out>/loaded_inputs` are left out, and that record is
+    written last. If a run stops before it, the next one adds only the rows that the outputs still lack.
+
     The staged rows are persisted without their VARIANT columns (only what
     the outputs need), so the input is parsed once; a lost executor simply
     recomputes its partitions from the source.
@@ -23,14 +27,16 @@ def write_alert_load(load: A.AlertLoad, out: str, mode: str = "append") -> None:
     keep = [*load.keys, "status", "column_name", "reason",
             F.when(F.col("status") == "rejected", F.col("record_text")).alias("original"),
             *A.TABLE_COLUMNS, kinds.alias("_notice_kinds")]
-    staged = load.staged.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    spark, source = load.staged.sparkSession, load.keys[0]
+    there = (lambda name: read_if_there(spark, f"{out}/{name}")) if mode == "append" else lambda name: None
+    staged = not_in(load.staged.select(*keep), there("loaded_inputs"), [source]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         status = F.col("status")
-        staged.where(status == "loaded").select(*A.TABLE_COLUMNS).write.mode(mode).parquet(f"{out}/table")
-        staged.where(status == "rejected").select(*load.keys, "column_name", "reason", "original") \
-            .write.mode(mode).parquet(f"{out}/rejections")
-        staged.select(*load.keys, F.explode("_notice_kinds").alias("kind"), F.col("payload_json").alias("payload")) \
-            .write.mode(mode).parquet(f"{out}/notices")
+        not_in(staged.where(status == "loaded").select(*A.TABLE_COLUMNS), there("table"), ["id"]).write.mode(mode).parquet(f"{out}/table")
+        not_in(staged.where(status == "rejected").select(*load.keys, "column_name", "reason", "original"),
+               there("rejections"), list(load.keys)).write.mode(mode).parquet(f"{out}/rejections")
+        not_in(staged.select(*load.keys, F.explode("_notice_kinds").alias("kind"), F.col("payload_json").alias("payload")),
+               there("notices"), [*load.keys, "kind"]).write.mode(mode).parquet(f"{out}/notices")
         staged.agg(
             F.count_if(status == "loaded").alias("loaded"),
             F.count_if(status == "skipped").alias("skipped"),
@@ -38,5 +44,6 @@ def write_alert_load(load: A.AlertLoad, out: str, mode: str = "append") -> None:
             F.count(F.lit(1)).alias("total"),
             F.current_timestamp().alias("written_at"),
         ).write.mode("append").parquet(f"{out}/load_counts")
+        staged.select(source).distinct().write.mode(mode).parquet(f"{out}/loaded_inputs")
     finally:
         staged.unpersist()

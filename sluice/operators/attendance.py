@@ -161,7 +161,8 @@ def versions(typed: DataFrame) -> DataFrame:
     status = F.col("attendance_status")
     picked = (rows.groupBy("id", "modified_on")
               .agg(F.max_by(F.struct(*[F.col(c) for c in TYPED_COLUMNS if c not in ("id", "modified_on")]),
-                            F.struct(status.isNotNull(), status)).alias("r"))
+                            F.struct(status.isNotNull(), status, F.col("attendance_date").isNotNull(),
+                                     F.col("attendance_date"))).alias("r"))
               .select("id", "modified_on", "r.*"))
     w = Window.partitionBy("id").orderBy("modified_on")
     return picked.select(
@@ -178,6 +179,41 @@ def as_of(version_rows: DataFrame, instant: str | dt.datetime) -> DataFrame:
     return version_rows.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
 
 
+def between(version_rows: DataFrame, start: str | dt.datetime, end: str | dt.datetime, id: int | None = None) -> DataFrame:
+    """Versions valid at any instant from `start` to `end`, both included; of one id if it is given."""
+    rows = version_rows if id is None else version_rows.where(F.col("id") == id)
+    return rows.where((F.col("valid_from") <= utc(end)) & (F.col("valid_to").isNull() | (F.col("valid_to") > utc(start))))
+
+
+def one_landed_row_per_id(landing: DataFrame) -> DataFrame:
+    """id, school_id, student_id, attendance_date and is_absent of one landing row for each non-null id.
+
+    That is the row of the earliest date, then of the latest modification, then of the smallest school and student, then
+    with the greatest status. The choice is one aggregate, so an id that landed many times is reduced before the shuffle.
+    """
+    day, changed, status = parse_mdy(F.col("date")), parse_iso_utc(F.col("modifiedOn")), F.col("attendanceStatus")
+    best = F.struct(day.isNotNull(), -F.unix_date(day), changed.isNotNull(), changed, -F.col("schoolId"), -F.col("studentId"),
+                    status.isNotNull(), status)
+    row = F.struct(F.col("schoolId").alias("school_id"), F.col("studentId").alias("student_id"), day.alias("attendance_date"),
+                   F.coalesce(is_absence(F.regexp_replace(status, r"^\s+|\s+$", "")), F.lit(False)).alias("is_absent"))
+    return landing.where("id is not null").groupBy("id").agg(F.max_by(row, best).alias("r")).select("id", "r.*")
+
+
+def school_daily(rows: DataFrame) -> DataFrame:
+    """Records, distinct students and absences for each school and day of `one_landed_row_per_id`."""
+    return rows.where("attendance_date is not null").groupBy("school_id", "attendance_date").agg(
+        F.count("*").alias("records"), F.count_distinct("student_id").alias("students"), F.count_if("is_absent").alias("absences"))
+
+
+def chronic_absence(rows: DataFrame) -> DataFrame:
+    """For each student: days with records, days absent (at least half of a day's records), their share, and if it is a tenth."""
+    days = rows.where("attendance_date is not null").groupBy("student_id", "attendance_date").agg(
+        (2 * F.count_if("is_absent") >= F.count("*")).alias("absent"))
+    counted = days.groupBy("student_id").agg(F.count("*").alias("days"), F.count_if("absent").alias("absent_days"))
+    return counted.select("*", (F.col("absent_days") / F.col("days")).alias("absence_rate"),
+                          (10 * F.col("absent_days") >= F.col("days")).alias("chronic"))
+
+
 def change_feed(version_rows: DataFrame, since: str | dt.datetime) -> DataFrame:
     """Versions after `since`, labelled insert (first version of an id) or update."""
     return version_rows.where(F.col("modified_on") > utc(since)).select(

@@ -299,3 +299,20 @@ GROUP BY id
 HAVING count(*) >= 2
 ORDER BY occurrences DESC, id
 """
+
+
+def attendance_school_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Records, students and absences for each school and day, for district dashboards."""
+    return T.school_daily(T.one_landed_row_per_id(landing(spark, root)))
+
+
+def chronic_absence(spark: SparkSession, root: str) -> DataFrame:
+    """Days absent of every student over all schools, and who misses a tenth of their days or more."""
+    return T.chronic_absence(T.one_landed_row_per_id(landing(spark, root)))
+
+
+def attendance_versions_between(spark: SparkSession, root: str, start: str = "2025-02-01T00:00:00Z",
+                                end: str = "2025-03-01T00:00:00Z", id: int | None = None) -> DataFrame:
+    """Audit trail: every version of every record (or of one) that was valid at some time within a range."""
+    return T.between(T.versions(typed_rows(spark, root)), start, end, id).select(
+        "id", "version", "attendance_status", "attendance_date", "valid_from", "valid_to")

@@ -49,14 +49,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the fingerprint of `text`, as the signed long with the same bits."""
+    """doc_id, a hash of `text`, and its fingerprint as the signed long with the same bits."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = np.array([fingerprint(t, shingle_words) for t in rows["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "bits": found.view(np.int64)})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "bits": found.view(np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, bits long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        run, "doc_id long, text_hash long, bits long")
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
@@ -112,13 +113,8 @@ def _links(fingerprints: DataFrame, radius: int, parts: int) -> DataFrame:
         lambda batches: (near_links(rows, radius) for rows in batches), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, parts: int = PARTS) -> DataFrame:
-    """doc_id, bits (the fingerprint) and component_id of every document.
-
-    Documents are linked if their fingerprints differ in at most `radius` bits. component_id is the smallest
-    doc_id that a document reaches over links, its own included. Null and empty texts have fingerprint 0 and are linked
-    like any others. Repeated ids stay repeated. Columns other than doc_id and text are ignored.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, radius: int, parts: int) -> DataFrame:
+    """`with_fingerprint` of every document with its group: `component`, a fingerprint in it, and component_id."""
     path = work_dir(docs.sparkSession, "fingerprints")
     with_fingerprint(docs, shingle_words).write.parquet(path)
     all_bits = docs.sparkSession.read.parquet(path)
@@ -127,11 +123,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     members = classes.join(found, F.col("bits") == F.col("node"), "left").select(
         "bits", "low", F.coalesce("component", "bits").alias("component"))
     lowest = members.groupBy("component").agg(F.min("low").alias("component_id"))
-    return all_bits.join(members.join(lowest, "component").select("bits", "component_id"), "bits").select(
-        "doc_id", "bits", "component_id")
+    return all_bits.join(members.join(lowest, "component").select("bits", "component", "component_id"), "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, parts: int = PARTS) -> DataFrame:
+    """doc_id, bits (the fingerprint) and component_id of every document.
+
+    Documents are linked if their fingerprints differ in at most `radius` bits. component_id is the smallest
+    doc_id that a document reaches over links, its own included. Null and empty texts have fingerprint 0 and are linked
+    like any others. Repeated ids stay repeated. Columns other than doc_id and text are ignored.
+    """
+    return _grouped(docs, shingle_words, radius, parts).select("doc_id", "bits", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """`docs` with one document of each group of near-duplicates: the one with the smallest doc_id."""
-    found = near_duplicates(docs, shingle_words, radius)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """`docs` with one row of each group of near-duplicates: the one with the smallest doc_id.
+
+    A row without an id stays only where its whole group has none. Where different texts share an id, each is judged
+    by itself, and of repeated rows one stays.
+    """
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "kept-documents")
+    same = _grouped(docs, shingle_words, radius, PARTS).groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies"))
+    same.groupBy("component").agg(first.alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"), "first.copies").write.parquet(path)
+    kept = spark.read.parquet(path)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    this = F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_hash") == F.col("kept_hash"))
+    # only repeated rows, few as a rule, are shuffled to leave one of them
+    once = rows.join(kept.where("copies = 1"), this, "left_semi")
+    repeated = rows.join(kept.where("copies > 1"), this, "left_semi").dropDuplicates(["own_id", "own_hash"])
+    return once.union(repeated).select("row.*")

@@ -99,6 +99,15 @@ def test_simhash_equals_plain_search(spark, texts, tmp_path):
     assert {r.doc_id for r in kept.collect()} == set(group.values()) and kept.columns == ["doc_id", "text"]
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("tree", "river", "stone"))
+    rows = [(1, one), (1, one), (1, two), (2, one), (0, two), (None, one), (None, three), (None, three), (5, None), (4, "")]
+    docs = frame(spark, rows, "doc_id long, text string").withColumn("component", F.lit("own")).withColumn("row", F.lit(1))
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, [(r.doc_id, r.text) for r in kept.collect()])) == sorted(map(str, [(1, one), (0, two), (None, three), (4, "")]))
+
+
 def test_full_tiles_are_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE_ROWS", 4)
     values = [((1 << 10) - 1) ^ (1 << i) for i in range(10)]  # all alike in their counts, each two bits from each other

@@ -102,12 +102,15 @@ def latest_alerts(table: DataFrame, n: int = 20) -> DataFrame:
 
 def threshold_alerts(table: DataFrame, limit_celsius: float = 30.0) -> DataFrame:
     """Notices for critical alerts and for temperature readings above the limit (strictly)."""
+    def notice(when, reason: str, value) -> F.Column:
+        return F.when(when, F.struct(F.lit(reason).alias("reason"), value.cast("double").alias("value")))
+
+    sensor = F.col("trigger_sensor_value")
+    notices = F.array_compact(F.array(
+        notice(F.col("alert_level") == "critical", "critical", F.lit(None)),
+        notice((F.col("trigger_type") == TEMPERATURE) & (sensor > limit_celsius), "temperature", sensor)))
     base = ["lambda_request_id", "device_serial", "alert_type_id", "occurred_at"]
-    critical = table.where(F.col("alert_level") == "critical").select(
-        F.lit("critical").alias("reason"), *base, F.lit(None).cast("double").alias("value"))
-    hot = table.where((F.col("trigger_type") == TEMPERATURE) & (F.col("trigger_sensor_value") > limit_celsius)) \
-        .select(F.lit("temperature").alias("reason"), *base, F.col("trigger_sensor_value").alias("value"))
-    return critical.unionByName(hot)
+    return table.select(*base, F.inline(notices)).select("reason", *base, "value")
 
 
 def recent_alerts(table: DataFrame, as_of: dt.datetime | str, days: int = 7) -> DataFrame:

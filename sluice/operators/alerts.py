@@ -299,12 +299,11 @@ def schema_notices(staged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def compact_rows(lines: DataFrame, as_of: str | dt.datetime) -> DataFrame:
-    """Seven never-null text columns of the compact lakehouse table, one per JSON-object line.
+    """Seven never-null text columns of the compact lakehouse table, one row per JSON-object line, with its keys.
 
     The alert type is read inside alertData first and on the payload second.
     """
-    rec = J.parse(F.col("line"))
-    df = lines.select(rec.alias("r")).where(J.is_object(F.col("r")))
+    df = lines.select("file_path", "line_no", J.parse(F.col("line")).alias("r")).where(J.is_object(F.col("r")))
     p = F.when(J.is_object(J.field(F.col("r"), "$.payload")), J.field(F.col("r"), "$.payload")) \
         .otherwise(F.parse_json(F.lit("{}")))
     a = F.when(J.is_object(J.field(p, "$.alertData")), J.field(p, "$.alertData")) \
@@ -314,6 +313,7 @@ def compact_rows(lines: DataFrame, as_of: str | dt.datetime) -> DataFrame:
         return J.as_text(J.field(v, path))
 
     return df.select(
+        "file_path", "line_no",
         F.coalesce(text(F.col("r"), "$.timestamp"), F.lit(iso_text(as_of))).alias("timestamp"),
         F.coalesce(text(a, "$.alertType"), text(p, "$.alertType"), F.lit("")).alias("alert_type"),
         F.coalesce(text(p, "$.organizationName"), F.lit("")).alias("organization_name"),
@@ -325,15 +325,15 @@ def compact_rows(lines: DataFrame, as_of: str | dt.datetime) -> DataFrame:
 
 
 def explode_triggers(lines: DataFrame) -> DataFrame:
-    """One row per trigger of each enveloped alert; alerts without triggers appear once.
+    """One row per trigger of each enveloped alert, with its line's keys; alerts without triggers appear once.
 
     Alert and alertData fields are lifted to the top level; a lifted name that
     collides with an envelope column is prefixed with 'alert_data_'.
     """
     rec = J.parse(F.col("line"))
-    df = lines.select(rec.alias("r"), J.field(rec, "$.payload").alias("p")).where(J.is_object(F.col("p")))
+    df = lines.select("file_path", "line_no", rec.alias("r"), J.field(rec, "$.payload").alias("p")).where(J.is_object(F.col("p")))
     triggers = F.try_variant_get(F.col("p"), "$.alertData.triggerData", "array<variant>")
-    df = df.select("r", "p", F.posexplode_outer(triggers).alias("trigger_index", "t"))
+    df = df.select("file_path", "line_no", "r", "p", F.posexplode_outer(triggers).alias("trigger_index", "t"))
     trig = J.field(F.col("t"), "$.trigger")
 
     def text(v: Column, path: str) -> Column:
@@ -341,6 +341,7 @@ def explode_triggers(lines: DataFrame) -> DataFrame:
 
     alert_ts = J.field(F.col("p"), "$.alertData.timestamp")
     return df.select(
+        "file_path", "line_no",
         text(F.col("r"), "$.lambda_request_id").alias("lambda_request_id"),
         text(F.col("p"), "$.alertId").alias("alert_id"),
         text(F.col("p"), "$.alertTypeId").alias("alert_type_id"),

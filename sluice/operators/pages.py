@@ -113,11 +113,12 @@ def flatten_schema(records: DataFrame, col: str = "record") -> list[tuple[str, s
     def walk(t, name, path):
         from pyspark.sql.types import ArrayType, BooleanType, DecimalType, DoubleType, FloatType, \
             IntegerType, LongType, StringType, StructType
-        if isinstance(t, StructType):
+        if isinstance(t, StructType) and (t.fields or not name):
             for f in t.fields:
-                walk(f.dataType, f"{name}_{f.name}" if name else f.name, f"{path}.{_quote(f.name)}")
+                walk(f.dataType, f"{name}_{f.name}" if name else f.name, path + _step(f.name))
         elif isinstance(t, (LongType, IntegerType)) or (isinstance(t, DecimalType) and t.scale == 0):
-            out.append((name, path, "bigint"))
+            big = isinstance(t, DecimalType) and t.precision > 18
+            out.append((name, path, "decimal(38,0)" if big else "bigint"))
         elif isinstance(t, (DoubleType, FloatType, DecimalType)):
             out.append((name, path, "double"))
         elif isinstance(t, BooleanType):
@@ -131,8 +132,11 @@ def flatten_schema(records: DataFrame, col: str = "record") -> list[tuple[str, s
     return out
 
 
-def _quote(key: str) -> str:
-    return key if key.replace("_", "").isalnum() else "['" + key.replace("'", "\\'") + "']"
+def _step(key: str) -> str:
+    """One step of a JSON path; only dots and brackets in a key need quotes."""
+    if not {".", "["} & set(key):
+        return f".{key}"
+    return f'["{key}"]' if "'" in key else f"['{key}']"
 
 
 def flatten_records(records: DataFrame, leaves: list[tuple[str, str, str]], col: str = "record") -> DataFrame:

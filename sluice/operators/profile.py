@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import json_values as J
+from sluice.functions.text import is_blank
 from sluice.functions.times import parse_iso_utc
 
 REQUIRED_KEYS = ["version", "organizationId", "networkId", "deviceSerial", "alertType"]
@@ -96,10 +97,8 @@ def profile_report(docs: DataFrame, records: DataFrame, total: int) -> DataFrame
     missing = missing_required(records, total).select(F.lit("missing").alias("section"), F.col("key").alias("name"),
                                                       F.lit(None).cast("string").alias("detail"),
                                                       F.col("missing").alias("records"))
-    v = J.parse(F.col("document"))
-    blank = F.trim(F.col("document")) == ""
     totals = docs.agg(F.count(F.lit(1)).alias("documents"),
-                      F.count_if(~blank & ~J.is_object(v)).alias("errors"))
+                      F.count_if(~is_blank(F.col("document")) & J.parse(F.col("document")).isNull()).alias("errors"))
     totals = totals.select(F.inline(F.array(
         F.struct(F.lit("totals").alias("section"), F.lit("documents").alias("name"),
                  F.lit(None).cast("string").alias("detail"), F.col("documents").alias("records")),

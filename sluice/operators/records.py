@@ -102,7 +102,7 @@ def decode_lenient(records: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     df = df.select("*", kind.alias("kind"), v.alias("v"))
     stamp = F.parse_json(F.lit(json.dumps(iso_text(as_of))))
     output = (F.when(F.col("kind") == "object",
-                     F.to_json(F.map_concat(F.try_variant_get("v", "$", "map<string,variant>"),
+                     F.to_json(F.map_concat(F.map_filter(F.try_variant_get("v", "$", "map<string,variant>"), lambda k, _: k != "processed_at"),
                                             F.create_map(F.lit("processed_at"), stamp))))
               .when(F.col("kind") == "json", F.to_json("v"))
               .when(F.col("kind") == "wrapped", F.to_json(F.struct(F.col("text").alias("raw_data")))))

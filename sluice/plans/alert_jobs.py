@@ -19,6 +19,7 @@ from sluice.operators import alert_reports as R
 from sluice.operators import alerts as A
 from sluice.session import ensure_utc, work_dir
 from sluice.sinks.alert_table import write_alert_load
+from sluice.sinks.appends import append_new
 from sluice.sources.tables import read_table
 
 # Reporting instant used when a caller gives none: end of the landed span.
@@ -95,14 +96,24 @@ def repair_alert_columns(spark: SparkSession, root: str, as_of: str | dt.datetim
     return spark.read.parquet(f"{out}/repaired_table")
 
 
-def compact_alert_rows(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def compact_alert_rows(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
+                       out: str | None = None) -> DataFrame:
+    """Append every line that is a JSON object to the compact table `<out>/compact`; the others go to `<out>/compact_failed`.
+
+    Both also hold file and line, by which a second run leaves out what is there.
+    """
     ensure_utc(spark)
-    return A.compact_rows(read_table(spark, root, "alert_lines"), as_of)
+    out, lines = out or work_dir(spark, "alerts"), read_table(spark, root, "alert_lines")
+    append_new(lines.where(~A.J.is_object(A.J.parse(F.col("line")))).select("file_path", "line_no", "line"),
+               f"{out}/compact_failed", ["file_path", "line_no"])
+    return append_new(A.compact_rows(lines, as_of), f"{out}/compact", ["file_path", "line_no"]).drop("file_path", "line_no")
 
 
-def explode_alert_triggers(spark: SparkSession, root: str) -> DataFrame:
+def explode_alert_triggers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append one row per trigger to `<out>/triggers`, which also holds file and line; a second run adds nothing."""
     ensure_utc(spark)
-    return A.explode_triggers(read_table(spark, root, "alert_lines"))
+    rows = A.explode_triggers(read_table(spark, root, "alert_lines"))
+    return append_new(rows, f"{out or work_dir(spark, 'alerts')}/triggers", ["file_path", "line_no"]).drop("file_path", "line_no")
 
 
 def classify_alert_schema(spark: SparkSession, root: str) -> DataFrame:

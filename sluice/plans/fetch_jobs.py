@@ -73,27 +73,24 @@ def fetch_and_land(spark: SparkSession, root: str, out: str) -> DataFrame:
     pages = read_table(spark, root, "attendance_pages")
     prior_ledger = read_if_there(spark, f"{out}/ledger")
     todo = pending_pages(spark, root, prior_ledger)
-    landed = landing(spark, root)
-    prior_landing = read_if_there(spark, f"{out}/landing_parquet")
-    if prior_landing is not None:
-        landed = landed.select("schoolId", "date").unionByName(prior_landing.select("schoolId", "date"))
     rows, outcome = fetched_records(pages, todo)
-    new = drop_landed(rows, landed, "schoolId").persist(StorageLevel.MEMORY_AND_DISK)
-    outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
+    rows, outcome = rows.persist(StorageLevel.MEMORY_AND_DISK), outcome.persist(StorageLevel.MEMORY_AND_DISK)
+    cols, new = [c for c, _ in T.LANDING_TYPES], {}
     try:
-        cols = [c for c, _ in T.LANDING_TYPES]
-        new.select(*cols).write.mode("append").partitionBy("year", "month", "day").parquet(f"{out}/landing_parquet")
-        new.select(*cols).write.mode("append").partitionBy("year", "month", "day").json(f"{out}/landing_json")
+        for form in ("json", "parquet"):  # each root is asked what it has: a run may have stopped between the two
+            landed = landing(spark, root).select("schoolId", "date")
+            prior = read_if_there(spark, f"{out}/landing_{form}", form, "schoolId long, date string")
+            new[form] = drop_landed(rows, landed if prior is None else landed.unionByName(prior.select("schoolId", "date")), "schoolId")
+            new[form].select(*cols).write.mode("append").partitionBy("year", "month", "day").format(form).save(f"{out}/landing_{form}")
         finished = outcome.where(~F.col("failed"))
         finished.select("school_id", F.current_timestamp().alias("completed_at"), "records", "run_id") \
             .write.mode("append").parquet(f"{out}/ledger")
         outcome.where(F.col("failed")).select("run_id", "school_id", "pages") \
             .write.mode("append").parquet(f"{out}/failed")
+        new["parquet"].select(*FETCH_COLUMNS).write.mode("overwrite").parquet(f"{out}/last_fetch")
     finally:
         outcome.unpersist()
-    out_rows = new.select(*FETCH_COLUMNS)
-    out_rows.write.mode("overwrite").parquet(f"{out}/last_fetch")
-    new.unpersist()
+        rows.unpersist()
     return spark.read.parquet(f"{out}/last_fetch")
 
 

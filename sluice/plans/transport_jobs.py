@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import records as D
 from sluice.session import ensure_utc, work_dir
+from sluice.sinks.appends import append_new
 from sluice.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-03-29T00:00:00Z"
@@ -34,7 +35,13 @@ def decode_delivery_records(spark: SparkSession, root: str, out: str | None = No
     return spark.read.parquet(f"{out}/decoded")
 
 
-def decode_delivery_lenient(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def decode_delivery_lenient(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Decode every record as far as possible and append it to `<out>/lenient`, each record once.
+
+    The table has what is delivered in `output`, objects stamped with `processed_at`; failures keep their `data`.
+    """
     ensure_utc(spark)
     decoded = D.decode_lenient(read_table(spark, root, "delivery_records"), as_of)
-    return decoded.select("record_id", "result", "kind", "text")
+    table = append_new(decoded.withColumn("data", F.when(F.col("result") != "Ok", F.col("data"))),
+                       f"{out or work_dir(spark, 'delivery')}/lenient", ["record_id"])
+    return table.select("record_id", "result", "kind", "text")

@@ -1,0 +1,18 @@
+"""Appends that can be repeated: a second run over the same input adds nothing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from sluice.sources.tables import not_in, read_if_there
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append to the table at `path` the rows whose keys it lacks, in one write, and return the whole table.
+
+    Rows that share their keys are written together or not at all, so a run that stopped leaves no half of them.
+    Columns that only some appends have read null in the others.
+    """
+    spark = rows.sparkSession
+    not_in(rows, read_if_there(spark, path), keys).write.mode("append").parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path)

@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes half of the tokens, mixed to the target weights, no document twice."""
-    return mixing.mixed(docs, jobs.source_domain(), jobs.MIX, epochs=1).drop("epoch")
+    """Mixes as many tokens as there are to the target weights; documents of short sources return up to four times."""
+    return mixing.mixed(docs, jobs.source_domain(), jobs.MIX).drop("epoch")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

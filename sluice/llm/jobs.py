@@ -83,7 +83,7 @@ def source_domain() -> Column:
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Half of the corpus by tokens, mixed to target weights: each document taken, once for each epoch that takes it."""
+    """As many tokens as the corpus has, mixed to target weights: each document taken, once for each epoch that takes it."""
     docs = _table(spark, root, "documents")
-    return mixing.mixed(docs, source_domain(), MIX, epochs=4).select(
+    return mixing.mixed(docs, source_domain(), MIX).select(
         "doc_id", source_domain().alias("domain"), "lang", "source", mixing.tokens(F.col("text")).alias("tokens"), "epoch")

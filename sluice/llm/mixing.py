@@ -8,6 +8,7 @@ epochs of its documents, and of one more epoch, in that epoch's seeded order, th
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -68,11 +69,13 @@ def _place(seed: int, epoch: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, "doc_id"), 1)
 
 
-def mixed(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, float]], share: float = 0.5, epochs: int = 1,
+def mixed(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, float]], share: float = 1.0, epochs: int = 4,
           seed: int = 42) -> DataFrame:
     """The chosen rows of `docs`, with all their columns, and `epoch`, which replaces a column of that name.
 
-    With more than one epoch, a document returns once for each that takes it. A leaf exceeds its budget by less than a
+    The mix has as many tokens as `docs`, times `share`. Leaves with fewer than their weight asks for repeat their documents,
+    up to `epochs` times; others leave out what exceeds their budget. Rows of one epoch stand together, so that a
+    document's repetitions are apart. A leaf exceeds its budget by less than a
     document. Null labels are a label of their own. Texts without words take no budget; they come along
     where their place in the order is within the part taken. Budgets follow from sums over all documents. The plan has
     one row for each leaf and is written first, so Spark broadcasts it only if it is small; texts are never shuffled.
@@ -101,5 +104,5 @@ def mixed(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, fl
 
     taken = _labelled(docs, domain).join(ends, leaf).withColumn(
         "times", F.col("whole") + F.when(_place(seed, F.col("whole")) <= F.col("last"), 1).otherwise(0)).where("times > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(0), (F.col("times") - 1).cast("int"))).alias("epoch")).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"], "epoch")
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"]
+    return reduce(DataFrame.union, [taken.where(F.col("times") > e).select(*columns, F.lit(e).alias("epoch")) for e in range(epochs)])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sluice.llm import best_fit_packing, conversations, jobs, mixing, slack_packing, tokens, voronoi_search
 
 
@@ -152,3 +153,12 @@ def test_mixed_documents_fill_their_budgets(spark):
         epochs[r.doc_id].add(r.epoch)
     assert all(e in ({0}, {0, 1}) for e in epochs.values()) and sum(map(len, epochs.values())) == len(found)
     assert mixing.mixed(docs.limit(0), F.col("source"), {}).count() == 0
+
+
+def test_a_mix_has_as_many_tokens_as_its_documents(spark):
+    # by weight, each source gives half: the short one repeats its documents, the long one leaves some out
+    docs = spark.createDataFrame([(i, "w " * 5, "en", "src0" if i < 40 else "src1") for i in range(100)], "doc_id long, text string, lang string, source string")
+    found = corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in found} == {"src0": 50, "src1": 50}
+    even = mixing.mixed(docs.where("doc_id >= 20 and doc_id < 60"), F.col("source"), {}).collect()
+    assert sorted(r.doc_id for r in even) == list(range(20, 60))

@@ -4,7 +4,7 @@ Across the pages of one host, a token (an element, or a text in it) has an occur
 each page. Tokens with the same vector form a class. A text in the class of the element around it is there whenever
 that element is, always the same: it belongs to the template, nested where its element is. The other
 texts are the template's slots, and those outside furniture are a page's main text. If a page has an article, only slots
-in it count, and none of its text is taken for template, however many pages repeat it.
+in it count. An article without any slot is one that several pages repeat as a whole, and stays as it is.
 """
 
 from __future__ import annotations
@@ -129,9 +129,10 @@ def main_text(html: str | None, fixed: set[int]) -> str:
     """The page's slots outside furniture, one a line. `fixed` has the tokens of its site's template texts."""
     blocks, _ = outline(html or "")
     left = [b for b in blocks if not b.furniture]
-    if any(b.content for b in left):
-        return "\n".join(b.text for b in left if b.content)
-    return "\n".join(b.text for b in left if 2 * b.linked <= len(b.text) and (not fixed or _token(b.place, b.text) not in fixed))
+    slots = [b for b in left if not fixed or _token(b.place, b.text) not in fixed]
+    if article := [b for b in left if b.content]:
+        return "\n".join(b.text for b in [b for b in slots if b.content] or article)
+    return "\n".join(b.text for b in slots if 2 * b.linked <= len(b.text))
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def templates(pages: DataFrame) -> DataFrame:
             found = []
             for host, page_id, html in zip(rows["host"], rows["page_id"], rows["html"], strict=True):
                 blocks, places = outline(html)
-                texts = Counter((b.place, b.text) for b in blocks if not b.content and not b.furniture)
+                texts = Counter((b.place, b.text) for b in blocks if not b.furniture)
                 around = {place for place, _ in texts}
                 found += [(host, page_id, _token(place), _token(place), n) for place, n in places.items() if place in around]
                 found += [(host, page_id, _token(place), _token(place, text), n) for (place, text), n in texts.items()]

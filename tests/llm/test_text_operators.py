@@ -152,5 +152,13 @@ def test_page_text_drops_furniture_and_template(spark):
     assert found[20].startswith("Best shop in town\nStory") and found[21] == ""
 
 
+def test_template_within_articles(spark):
+    # made-up pages: the same notice under a neutral class in every article
+    page = "<body><article><h1>Day {0}</h1><div class=box>Call us today</div><p>Story {0}<p>All rights reserved</article>"
+    rows = [(i, f"http://paper.example/{i}", page.format(i)) for i in range(4)]
+    found = page_text.with_main_text(frame(spark, rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Day {i}\nStory {i}" for i in range(4)}
+
+
 def test_fold_of_a_null_id(spark):
     assert spark.range(1).select(fold(F.lit(None).cast("long"), 5).alias("f")).first().f == 0

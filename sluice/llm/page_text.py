@@ -74,15 +74,22 @@ def outline(html: str) -> tuple[list[Block], Counter[str]]:
 
     Elements that are never closed end where the element around them ends, and text after an unfinished comment is
     part of it. Inline elements and line breaks don't end a block.
+
+    Names don't make furniture of an article or main element, nor of an element that holds one: a class can tell of a
+    layout or a topic. Within an article they do, as articles in it are comments or the like.
     """
     blocks, places = [], Counter()
-    open_elements: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, place, in content, in furniture
+    # name, place, in content, in furniture, and the numbers of the elements around that only their names mark
+    open_elements: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    named: list[tuple[int, ...]] = []  # these numbers for each block
+    cleared: set[int] = set()  # and those that turn out to hold an article
     parts, linked, in_link, at = [], 0, False, 0
 
     def end_block() -> None:
         nonlocal parts, linked
         if text := " ".join(unescape("".join(parts)).split()):
-            _, place, content, furniture = open_elements[-1]
+            _, place, content, furniture, marks = open_elements[-1]
+            named.append(marks)
             blocks.append(Block(text, place, content, furniture, linked))
         parts, linked = [], 0
 
@@ -111,13 +118,19 @@ def outline(html: str) -> tuple[list[Block], Counter[str]]:
             while open_elements[-1][0] in ("p", name) and open_elements[-1][0] in BREAKS:
                 open_elements.pop()  # it ends where the next one begins
             words, marked = _names(tag[3])
-            _, place, content, furniture = open_elements[-1]
-            marked = name in FURNITURE or marked and name not in ("html", "body")
+            _, place, content, furniture, marks = open_elements[-1]
+            marked = marked and name not in ("html", "body")
+            if name in CONTENT and all(x[0] != "article" for x in open_elements):
+                cleared.update(marks)
+                marked = False
             if name in HOLDERS or marked:
                 place = f"{place}/{'.'.join([name, *words])}"
                 places[place] += 1
-                open_elements.append((name, place, content or name in CONTENT, furniture or marked))
+                marks = (*marks, at) if marked else marks
+                open_elements.append((name, place, content or name in CONTENT, furniture or name in FURNITURE, marks))
     end_block()
+    for block, marks in zip(blocks, named, strict=True):
+        block.furniture |= not cleared.issuperset(marks)
     return blocks, places
 
 

@@ -160,5 +160,16 @@ def test_template_within_articles(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Day {i}\nStory {i}" for i in range(4)}
 
 
+@pytest.mark.parametrize("html", [
+    "<article class='post category-social'><p>Story</article>",
+    "<div class='content-sidebar-wrap'><article><p>Story</article></div>",
+    "<div class='content-sidebar-wrap'><main id=nav-target><p>Story</main></div><div class=sidebar>Links</div>",
+    "<article><p>Story<div class=comments><article class=comment><p>First!</article></div></article>",
+    "<aside><article><p>Other</article></aside><article class=widget><p>Story<p class=share-this>Share</article>",
+])
+def test_names_do_not_mark_articles_or_what_holds_them(html):
+    assert page_text.main_text(f"<body>{html}</body>", set()) == "Story"
+
+
 def test_fold_of_a_null_id(spark):
     assert spark.range(1).select(fold(F.lit(None).cast("long"), 5).alias("f")).first().f == 0

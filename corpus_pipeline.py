@@ -28,8 +28,11 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the base checks or meet a rule of the learned decision list."""
-    rules = quality_rules.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drops documents that fail the base checks or meet a rule of the decision list.
+
+    The list is learned from all labelled documents, as most bad ones are gone from `docs` by now.
+    """
+    rules = quality_rules.learn(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_rules.with_verdict(docs, rules).where("kept").select(docs.columns)
 
 

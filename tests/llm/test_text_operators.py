@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sluice.llm import jobs, language_id, page_text, quality_classifier, quality_rules, simhash
 from sluice.llm.components import components
 from sluice.llm.statistics import with_statistics
@@ -78,6 +79,17 @@ def test_rules_find_a_planted_threshold(spark):
     assert {r.doc_id for r in quality_rules.with_verdict(docs, rules).where("kept").collect()} == {i for i in range(400) if i % 4}
 
 
+def test_pipeline_learns_rules_from_dropped_documents_too(spark, tmp_path):
+    # made-up documents: those labelled 0 are full of symbols, and one without a label got through to this stage
+    rng = random.Random(1)
+    rows = [(i, " ".join(f"{'#' if i % 4 == 0 else 'w'}{rng.randrange(10**5, 10**6)}" for _ in range(60))) for i in range(404)]
+    docs = frame(spark, rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(i, int(i % 4 > 0)) for i in range(400)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = corpus_pipeline.apply_quality_rules(spark, docs.where("doc_id % 4 > 0 or doc_id = 400"), str(tmp_path))
+    assert {r.doc_id for r in left.collect()} == {i for i in range(404) if i % 4}
+
+
 def fingerprint(text):
     w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     votes = [xxhash.xxh64_intdigest(" ".join(w[i:i + 3]).encode(), 42) for i in range(max(1, len(w) - 2))] if w else []

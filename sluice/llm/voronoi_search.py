@@ -80,7 +80,8 @@ def _best(left: pd.DataFrame, right: pd.DataFrame, width: int, k: int) -> pd.Dat
 def top_k(vectors: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k vectors with the highest inner product for each query.
 
-    `vectors` has vec_id, `v` (array<bigint>, no nulls) and is_query. A query is no partner of its own id. Equal
+    `vectors` has vec_id, `v` (array<bigint>, no nulls) and is_query. A query is no partner of its own id. Repeated
+    rows count once, and an id must not have different vectors. Equal
     scores go to the smaller vec_id. With fewer than k other vectors, all are returned; an empty table gives no rows. Inner
     products must stay below 2^53, where they are exact.
     """
@@ -90,7 +91,7 @@ def top_k(vectors: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
     width = vectors.agg(F.max(F.size("v"))).first()[0] or 1
     centres = _stack(pd.Series([r["v"] for r in chosen], dtype=object), width) if chosen else np.zeros((1, width))
     path = work_dir(spark, "cells")
-    _with_cells(vectors, centres).write.parquet(path)
+    _with_cells(vectors.groupBy("vec_id", "v").agg(F.max("is_query").alias("is_query")), centres).write.parquet(path)
     placed = spark.read.parquet(path)
 
     queries, dots = placed.where("is_query"), [F.col("dots")[j] for j in range(len(centres))]

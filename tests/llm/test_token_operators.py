@@ -112,6 +112,12 @@ def test_search_equals_trying_all_vectors(spark):
     assert [tuple(r) for r in voronoi_search.top_k(few).collect()] == [(1, 1, 2, 2)]
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [i, 1], i == 0) for i in range(9)]
+    found = voronoi_search.top_k(spark.createDataFrame(rows + rows, "vec_id long, v array<long>, is_query boolean")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
 def test_usable_vectors(spark):
     rows = [(1, [0.5, -0.001]), (2, None), (3, [None, 1.0]), (4, [float("nan")]), (5, [float("inf")]), (6, [])]
     df = spark.createDataFrame(rows, "vec_id long, e array<float>").where(voronoi_search.usable(F.col("e")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import best_fit_packing, conversations, language_id, mixing, page_text, quality_classifier, quality_rules, simhash, slack_packing, voronoi_search
+from sluice.llm import best_fit_packing, conversations, decontamination, hard_negatives, language_id, manifest, mixing, page_text, quality_classifier, quality_rules, simhash, slack_packing, voronoi_search
 from sluice.llm.tokens import vocabulary_path
 from sluice.llm.training import fold
 
@@ -87,3 +87,36 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     return mixing.mixed(docs, source_domain(), MIX).select(
         "doc_id", source_domain().alias("domain"), "lang", "source", mixing.tokens(F.col("text")).alias("tokens"), "epoch")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of the benchmark, and a digest of the items they come from."""
+    found = decontamination.with_hits(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("hits.items", lambda x: x.cast("string"))), ",")
+    return found.select("doc_id", "hits.n_words", "hits.n_hit", F.size("hits.items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (F.col("hits.n_hit") > 0).alias("contaminated"))
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of all documents, and whether each document's proof still gives the root.
+
+    In a fifth of the documents, chosen by id, the text's capital letters are made small before the check, which has to notice it.
+    """
+    docs = _table(spark, root, "documents")
+    digest = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(fold(F.col("doc_id"), 5) == 0, digest(small))
+    rows = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), changed.alias("changed"))
+    proved = manifest.with_proofs(rows, "source", "leaf", ["doc_id"])
+    beside = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return proved.select("row.doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+                         manifest.folded(F.coalesce("row.changed", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. A seventh of the labels are shifted by one, as a mislabelled table has them."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, root, "embeddings").where(voronoi_search.usable(F.col("embedding"))).select(
+        "vec_id", shifted.alias("label"), voronoi_search.quantized(F.col("embedding")).alias("v"), (F.col("vec_id") % 100 == 0).alias("is_anchor"))
+    return hard_negatives.mined(vectors).select("anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), "negative_id", "positive_score", "negative_score")

@@ -9,17 +9,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sluice.llm.tokens import encoded
+from sluice.llm.tokens import batch, encoded
 
 WIDTH, BLOCK, PAD = 2048, 8192, 0
 SCHEMA = ("sequence_id long, input_ids binary, position_ids binary, cu_seqlens array<int>, "
           "doc_ids array<long>, starts array<long>")
+_COLUMNS = pa.schema([("sequence_id", pa.int64()), ("input_ids", pa.binary()), ("position_ids", pa.binary()),
+                      ("cu_seqlens", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64()))])
 #: doc_id, start in the document, ids
-Part = tuple[int, int, bytes]
+Part = tuple[int | None, int, bytes]
 
 
 class Rooms:
@@ -74,7 +76,7 @@ def best_fit(parts: list[Part], width: int) -> list[list[Part]]:
     return rows
 
 
-def packed_rows(documents: Iterator[tuple[int, bytes]], width: int = WIDTH, block: int = BLOCK) -> Iterator[list[Part]]:
+def packed_rows(documents: Iterator[tuple[int | None, bytes]], width: int = WIDTH, block: int = BLOCK) -> Iterator[list[Part]]:
     """Deals documents (id, token ids) out to rows, a block of parts at a time."""
     parts = []
     for doc_id, ids in documents:
@@ -101,7 +103,7 @@ def matrices(docs: DataFrame, vocabulary: str, width: int = WIDTH) -> DataFrame:
     shuffle nothing. sequence_id is unique but has gaps between tasks.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rows = TaskContext.get().partitionId() << 36, []
         count = np.arange(width, dtype="<u4").tobytes()
         padding = np.full(width, PAD, "<u4").tobytes()
@@ -112,12 +114,8 @@ def matrices(docs: DataFrame, vocabulary: str, width: int = WIDTH) -> DataFrame:
             rows.append((first + n, ids + padding[len(ids):], places + bytes(4 * width - len(places)), ends,
                          [p[0] for p in parts], [p[1] for p in parts]))
             if len(rows) >= 1024:
-                yield _frame(rows)
+                yield batch(rows, _COLUMNS)
                 rows = []
-        yield _frame(rows)
+        yield batch(rows, _COLUMNS)
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[x.split()[0] for x in SCHEMA.split(", ")])
+    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)

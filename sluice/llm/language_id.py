@@ -14,6 +14,7 @@ from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +103,8 @@ def learn(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Centroids:
     share = F.lit(0.0)
     for r in sizes:
         share = F.when(F.col("lang") == r["lang"], F.lit(min(1.0, per_language / r["count"]))).otherwise(share)
-    sample = known.where(F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = known.where(F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) < share * (1 << 30)).withColumn(
+        "doc_id", F.coalesce("doc_id", F.lit(-1)))  # pandas would turn ids beside a null into floats
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -138,10 +140,10 @@ def with_language(docs: DataFrame, model: Centroids) -> DataFrame:
     Null texts and texts without a letter are `und`, with score 0. Nothing is shuffled.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = list(model.predict(rows["text"]))
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found],
-                                "rejected": [f[2] for f in found]})
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = list(model.predict(t.as_py() for t in texts))
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))],
+                                          ["lang_pred", "score", "rejected"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double, rejected boolean")
+    return docs.select("doc_id", predict.asNondeterministic()("text").alias("found")).select("doc_id", "found.*")

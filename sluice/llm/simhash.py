@@ -13,6 +13,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +52,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, a hash of `text`, and its fingerprint as the signed long with the same bits."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = np.array([fingerprint(t, shingle_words) for t in rows["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "bits": found.view(np.int64)})
+    @F.arrow_udf("long")
+    def bits(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
-        run, "doc_id long, text_hash long, bits long")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), bits("text").alias("bits"))
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:

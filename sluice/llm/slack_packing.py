@@ -10,16 +10,17 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sluice.llm.tokens import encoded
+from sluice.llm.tokens import batch, encoded
 
 WINDOW, POOL = 2048, 2048
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+_COLUMNS = pa.schema([(c, pa.binary() if c == "ids" else pa.int64()) for c in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 #: doc_id, start in the document, ids, the document's tokens
-Part = tuple[int, int, bytes, int]
+Part = tuple[int | None, int, bytes, int]
 
 
 def closest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -77,7 +78,7 @@ class Pool:
         return chosen
 
 
-def sequences(documents: Iterator[tuple[int, bytes]], window: int = WINDOW, pool_size: int = POOL) -> Iterator[list[Part]]:
+def sequences(documents: Iterator[tuple[int | None, bytes]], window: int = WINDOW, pool_size: int = POOL) -> Iterator[list[Part]]:
     """Deals documents (id, token ids) out to sequences of `window` tokens, cutting where that saves padding.
 
     Every token is in one part. The last tokens, fewer than a window, go to sequences whose lengths are
@@ -106,7 +107,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
     is unique but has gaps between tasks. `window` must be a power of two.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rows = TaskContext.get().partitionId() << 36, []
         for n, parts in enumerate(sequences(encoded(batches, vocabulary), window)):
             offset = 0
@@ -114,12 +115,8 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFrame:
                 rows.append((doc_id, start, len(ids) // 4, ids, tokens, first + n, offset))
                 offset += len(ids) // 4
             if len(rows) >= 4096:
-                yield _frame(rows)
+                yield batch(rows, _COLUMNS)
                 rows = []
-        yield _frame(rows)
+        yield batch(rows, _COLUMNS)
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[x.split()[0] for x in SCHEMA.split(", ")])
+    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 
 #: The id that ends each document.
@@ -15,6 +16,12 @@ END_OF_TEXT = {"<|endoftext|>": 50256}
 #: How the vocabulary's texts are split before merging. The form with `++` never backtracks; it splits alike.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
+#: White space before something else is split off before its last character, which costs the splitter a step back for each
+#: character. It has a million of them, so texts with longer white space are cut there beforehand.
+LONG = 500_000
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{{LONG},}}+(?=[^{_SPACE}])")
+
 
 def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
     """A file of ranks in `folder`, or else in the folder that the environment variable TOKENIZER_DIR names.
@@ -31,12 +38,26 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
-def encoded(batches: Iterable[pd.DataFrame], path: str) -> Iterator[tuple[int, bytes]]:
+def _parts(text: str | None) -> Iterator[str]:
+    """The text, cut where it is split anyway, so that no part has long white space before something else."""
+    at = 0
+    for space in _LONG_SPACE.finditer(text or "") if text and len(text) > LONG else ():
+        yield text[at:space.end() - 1]
+        at = space.end() - 1
+    yield (text or "")[at:]
+
+
+def encoded(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[tuple[int | None, bytes]]:
     """(doc_id, ids) of each row of batches with doc_id and text; ids are little-endian unsigned 32-bit numbers.
 
     The end id follows the ids of the whole text. A null text is like an empty one.
     """
     ids = encoding(path).encode_to_numpy
     for rows in batches:
-        for doc_id, text in zip(rows["doc_id"].tolist(), rows["text"], strict=True):
-            yield doc_id, (ids(text, allowed_special="all").astype("<u4").tobytes() if text else b"") + END
+        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
+            yield doc_id, b"".join(ids(part, allowed_special="all").astype("<u4").tobytes() for part in _parts(text)) + END
+
+
+def batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as a batch. Whole numbers stay exact beside nulls, which a pandas column would turn into floats."""
+    return pa.record_batch([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(schema)], schema)

@@ -6,7 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +23,7 @@ def tokenizer():
 def test_ids_equal_the_tokenizers_library(tokenizer):
     rng = random.Random(3)
     texts = ["", "a  b   c \n d", "x<|endoftext|> y"] + ["".join(rng.choice(" ab\n\t1.'sé漢\x1c") for _ in range(30)) for _ in range(3000)]
-    found = tokens.encoded([pd.DataFrame({"doc_id": range(len(texts)), "text": texts})], tokens.vocabulary_path())
+    found = tokens.encoded([pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})], tokens.vocabulary_path())
     for (_, ids), want in zip(found, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == [*want.ids, 1]
 
@@ -168,3 +168,22 @@ def test_a_mix_has_as_many_tokens_as_its_documents(spark):
     assert {r.source: r["count"] for r in found} == {"src0": 50, "src1": 50}
     even = mixing.mixed(docs.where("doc_id >= 20 and doc_id < 60"), F.col("source"), {}).collect()
     assert sorted(r.doc_id for r in even) == list(range(20, 60))
+
+
+def test_long_white_space_and_large_ids_beside_null(spark, tokenizer):
+    # texts made up for this test: white space longer than the splitter can step back over, before a letter and at the end
+    texts = {2**60 + 1: " " * 1_100_000 + "a b", None: "x" + "\n\t" * 550_000 + "y", 2**60 + 3: "a\u3000" + " " * 1_100_000, 2**60 + 5: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    want = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
+    parts = defaultdict(dict)
+    for r in slack_packing.pack(docs, tokens.vocabulary_path()).collect():
+        parts[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4").tolist()
+    assert {i: [x for _, ids in sorted(p.items()) for x in ids] for i, p in parts.items()} == want
+    rows = defaultdict(dict)
+    for r in best_fit_packing.matrices(docs, tokens.vocabulary_path()).collect():
+        ids = np.frombuffer(r.input_ids, "<u4").tolist()
+        for i, start, a, b in zip(r.doc_ids, r.starts, r.cu_seqlens, r.cu_seqlens[1:], strict=True):
+            rows[i][start] = ids[a:b]
+    assert {i: [x for _, ids in sorted(p.items()) for x in ids] for i, p in rows.items()} == want
+    for operator in (slack_packing.pack, best_fit_packing.matrices):
+        assert operator(docs.limit(0), tokens.vocabulary_path()).count() == 0

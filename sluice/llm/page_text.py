@@ -2,9 +2,10 @@
 
 Across the pages of one host, a token (an element, or a text in it) has an occurrence vector: how often it occurs in
 each page. Tokens with the same vector form a class. A text in the class of the element around it is there whenever
-that element is, always the same: it belongs to the template, nested where its element is. The other
-texts are the template's slots, and those outside furniture are a page's main text. If a page has an article, only slots
-in it count. An article without any slot is one that several pages repeat as a whole, and stays as it is.
+that element is, always the same: it belongs to the template, nested where its element is. The other texts are the
+template's slots. The main slot is where most of them is, over all pages of the host: the innermost element that holds nearly
+all text outside links. Names of tags and classes settle what is left open, within the main slot and on hosts
+with few pages. An article without any slot is one that several pages repeat as a whole, and stays as it is.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from sluice.session import work_dir
 
 #: Pages of a host that must share a text in the same place before it can be template.
 LEAST_PAGES = 3
+#: The share of a host's text that the main slot holds, and the share directly in an element that shows that it is text itself.
+HELD, OWN = 0.75, 0.05
 
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "button", "object"}
@@ -32,7 +36,7 @@ FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "copyright", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
-    "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
+    "newsletter", "notice", "popup", "promo", "related", "replies", "responses", "reviews", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
 ELSEWHERE = {"has", "with", "no", "without"}
@@ -43,9 +47,11 @@ HOLDERS = FURNITURE | CONTENT | {"html", "body", "div", "section", "ul", "ol", "
 BREAKS = {"p", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "hr",
           "address", "figcaption", "summary", "legend", "head", "option", "center"}
 
-_MARKUP = re.compile(r"""<(?:!--(?:.*?--!?>|.*)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>?)""", re.S)
+_MARKUP = re.compile(r"""<(?:!--(?:.*?--!?>|.*)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*)>?)""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: A word of an element's place. Longer numbers differ from page to page.
+_PLACE_WORD = re.compile(r"[a-z]+(?:[0-9]{1,2}(?![0-9]))?")
 
 
 def _names(attributes: str) -> tuple[list[str], bool]:
@@ -53,9 +59,9 @@ def _names(attributes: str) -> tuple[list[str], bool]:
 
     Names like `has-sidebar` tell of an element elsewhere.
     """
-    names = [_WORD.findall(name) for x in _NAMES.findall(attributes) for name in x.lower().split()] if attributes else []
-    marked = any(words[0] not in ELSEWHERE and not FURNITURE_WORDS.isdisjoint(words) for words in names if words)
-    return sorted({w for words in names for w in words}), marked
+    names = [name for x in _NAMES.findall(attributes) for name in x.lower().split()] if attributes else []
+    marked = any(words[0] not in ELSEWHERE and not FURNITURE_WORDS.isdisjoint(words) for words in map(_WORD.findall, names) if words)
+    return sorted({w for name in names for w in _PLACE_WORD.findall(name)}), marked
 
 
 @dataclass
@@ -102,7 +108,7 @@ def outline(html: str) -> tuple[list[Block], Counter[str]]:
             break
         at, closes, name = tag.end(), tag[1], (tag[2] or "").lower()
         if name in RAW:
-            if not closes and not tag[3].endswith("/"):
+            if not closes and not (name == "svg" and tag[3].endswith("/")):
                 end = re.compile(rf"</{re.escape(name)}[^>]*>?", re.I).search(html, at)
                 at = end.end() if end else len(html)
         elif name == "a":
@@ -138,18 +144,40 @@ def _token(place: str, text: str = "") -> int:
     return xxhash.xxh64_intdigest(f"{place}\0{text}".encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def main_text(html: str | None, fixed: set[int]) -> str:
-    """The page's slots outside furniture, one a line. `fixed` has the tokens of its site's template texts."""
-    blocks, _ = outline(html or "")
-    left = [b for b in blocks if not b.furniture]
-    slots = [b for b in left if not fixed or _token(b.place, b.text) not in fixed]
-    if article := [b for b in left if b.content]:
-        return "\n".join(b.text for b in [b for b in slots if b.content] or article)
-    return "\n".join(b.text for b in slots if 2 * b.linked <= len(b.text))
+def _without_menus(blocks: list[Block]) -> list[Block]:
+    """The blocks but those in places where most blocks are nothing but a link."""
+    links = Counter(b.place for b in blocks if 10 * b.linked >= 9 * len(b.text))
+    here = Counter(b.place for b in blocks)
+    return [b for b in blocks if 2 * links[b.place] <= here[b.place]]
+
+
+def main_text(html: str | None, fixed: set[int], slot: str | None = None) -> str:
+    """The page's main text, one block a line.
+
+    `fixed` has the tokens of its site's template texts, and `slot` is the place of the site's main slot. A page without it
+    is judged by itself.
+    """
+    left = [b for b in outline(html or "")[0] if not b.furniture]
+    left = [b for b in left if slot and f"{b.place}/".startswith(f"{slot}/")] or left
+    left = [b for b in left if b.content] or _without_menus(left)
+    return "\n".join(b.text for b in [b for b in left if not fixed or _token(b.place, b.text) not in fixed] or [b for b in left if b.content])
+
+
+def _main_slots(elements: DataFrame) -> DataFrame:
+    """host and slot, from each element's place and the characters directly in it that are not links."""
+    parts = F.split("place", "/")
+    around = F.transform(F.sequence(F.lit(2), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    whole = elements.groupBy("host").agg(F.sum("chars").alias("total")).where("total > 0")
+    held = elements.select("host", "place", "chars", F.explode(around).alias("slot")).groupBy("host", "slot").agg(
+        F.sum("chars").alias("held"), F.sum(F.when(F.col("place") == F.col("slot"), F.col("chars")).otherwise(0)).alias("own"))
+    # these lie one in another; the outermost with text of its own is the slot, or else the innermost
+    chain = held.join(whole, "host").where(F.col("held") >= HELD * F.col("total"))
+    text = F.col("own") >= OWN * F.col("total")
+    return chain.groupBy("host").agg(F.coalesce(F.min_by("slot", F.when(text, F.length("slot"))), F.max_by("slot", F.length("slot"))).alias("slot"))
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """host and `fixed`, the tokens of texts that belong to its template, for hosts that have any.
+    """host, `fixed` (the tokens of texts that belong to its template) and `slot` (the place of its main slot), if it has any.
 
     A vector is known by its hash, summed up page by page, so that a host with most of the pages is no
     larger a group than another.
@@ -158,21 +186,29 @@ def templates(pages: DataFrame) -> DataFrame:
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for host, page_id, html in zip(rows["host"], rows["page_id"], rows["html"], strict=True):
+            for host, page, html in zip(rows["host"], rows["page"], rows["html"], strict=True):
                 blocks, places = outline(html)
-                texts = Counter((b.place, b.text) for b in blocks if not b.furniture)
-                around = {place for place, _ in texts}
-                found += [(host, page_id, _token(place), _token(place), n) for place, n in places.items() if place in around]
-                found += [(host, page_id, _token(place), _token(place, text), n) for (place, text), n in texts.items()]
-            yield pd.DataFrame(found, columns=["host", "page_id", "element", "token", "n"])
-
-    seen = pages.where("host is not null and html is not null").select("host", "page_id", "html").mapInPandas(
-        tokens, "host string, page_id long, element long, token long, n long")
-    vectors = seen.groupBy("host", "element", "token").agg(
-        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_id", "n")).alias("vector")).where(F.col("pages") >= LEAST_PAGES)
-    elements = vectors.where("token = element").select("host", "element", "pages", "vector")
-    return vectors.where("token != element").join(elements, ["host", "element", "pages", "vector"]).groupBy("host").agg(
+                blocks = [b for b in blocks if not b.furniture]
+                texts, chars = Counter((b.place, b.text) for b in blocks), Counter()
+                for b in blocks:
+                    chars[b.place] += len(b.text) - min(b.linked, len(b.text))
+                found += [(host, page, _token(place), _token(place), n, place, chars[place]) for place, n in places.items() if place in chars]
+                found += [(host, page, _token(place), _token(place, text), n, None, 0) for (place, text), n in texts.items()]
+            yield pd.DataFrame(found, columns=["host", "page", "element", "token", "n", "place", "chars"])
+
+    page = F.xxhash64("page_id", "url").alias("page")
+    seen = pages.where("host is not null and html is not null").select("host", page, "html").mapInPandas(
+        tokens, "host string, page long, element long, token long, n long, place string, chars long")
+    path = work_dir(pages.sparkSession, "page-tokens")
+    seen.groupBy("host", "element", "token", "place").agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("chars").alias("chars")).where(
+        F.col("pages") >= LEAST_PAGES).write.parquet(path)
+    vectors = pages.sparkSession.read.parquet(path)
+    elements = vectors.where("token = element")
+    fixed = vectors.where("token != element").select("host", "element", "token", "pages", "vector").join(
+        elements.select("host", "element", "pages", "vector"), ["host", "element", "pages", "vector"]).groupBy("host").agg(
         F.collect_set("token").alias("fixed"))
+    return _main_slots(elements).join(fixed, "host", "full")
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -186,10 +222,9 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     path = work_dir(spark, "templates")
     templates(known).write.parquet(path)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            text = [main_text(html, set() if fixed is None else set(fixed)) for html, fixed in zip(rows["html"], rows["fixed"], strict=True)]
-            yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": text})
+    @F.arrow_udf("string")
+    def texts(html: pa.Array, fixed: pa.Array, slot: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py(), set(f.as_py() or ()), s.as_py()) for h, f, s in zip(html, fixed, slot, strict=True)], pa.string())
 
-    return known.join(spark.read.parquet(path), "host", "left").select("page_id", "url", "html", "fixed").mapInPandas(
-        run, "page_id long, url string, text string")
+    found = texts.asNondeterministic()("html", "fixed", "slot")  # so that the optimizer doesn't copy it into each use
+    return known.join(spark.read.parquet(path), "host", "left").select("page_id", "url", found.alias("text"))

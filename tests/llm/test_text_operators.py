@@ -185,3 +185,45 @@ def test_names_do_not_mark_articles_or_what_holds_them(html):
 
 def test_fold_of_a_null_id(spark):
     assert spark.range(1).select(fold(F.lit(None).cast("long"), 5).alias("f")).first().f == 0
+
+
+def test_large_ids_beside_null_stay_exact(spark):
+    # made up for this test: different texts, and ids that a float can't hold
+    ids = [2**60 + 1, None, 2**60 + 3]
+    docs = frame(spark, list(zip(ids, ["the one and only text", "quite another thing here", "nothing like the others"], ["en"] * 3, strict=True)),
+                 "doc_id long, text string, lang string").coalesce(1)
+    assert {r.doc_id for r in simhash.without_near_duplicates(docs).collect()} == set(ids)
+    assert {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()} == {(i, i) for i in ids}
+    assert {r.doc_id for r in language_id.with_language(docs, language_id.learn(docs)).collect()} == set(ids)
+    pages = docs.selectExpr("doc_id page_id", "'http://a.example/' url", "text html")
+    assert {r.page_id for r in page_text.with_main_text(pages).collect()} == set(ids)
+
+
+def test_a_site_without_telling_names_loses_its_menus(spark):
+    # a site made up for this test: only divisions with meaningless classes; links differ from page to page
+    rng = random.Random(1)
+    some = lambda n: " ".join(rng.choice("the of story about water river stone old and new".split()) for _ in range(n))
+    rows, want = [], {}
+    for i in range(8):
+        title, first, second = f"Title {i}", some(60), f"See <a href=x>{some(9)}</a>"
+        links = "".join(f"<li><a href=/{some(1)}>{some(2)}</a></li>" for _ in range(6))
+        rows.append((i, f"https://site.example/{i}", f"<html><body><div class=x1><ul>{links}</ul></div><div class=x2><h1>{title}</h1><p>{first}</p><p>{second}</p></div>"
+                     f"<div class=x3>{some(6)}</div></body></html>"))
+        want[i] = "\n".join([title, first, re.sub("<[^>]*>", "", second)])
+    found = page_text.with_main_text(frame(spark, rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == want
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ('<script src="x.js"/>code</script><p>Story</p>', "Story"),
+    ("<p>Story</p><div class=replies>Nice!</div><div class=user-reviews>Bad.</div>", "Story"),
+    ("<p>See <a href=x>a long linked headline here</a></p>", "See a long linked headline here"),
+    ('<p>A <a href="x"">linked</a> "word"</p>', 'A linked "word"'),
+    ("<p title='a > b' id=c>Story</p>" + "<p>long</p>" * 50_000, "\n".join(["Story"] + ["long"] * 50_000)),
+])
+def test_odd_markup(html, text):
+    assert page_text.main_text(f"<body>{html}</body>", set()) == text
+
+
+def test_no_pages(spark):
+    assert page_text.with_main_text(frame(spark, [], "page_id long, url string, html string")).count() == 0

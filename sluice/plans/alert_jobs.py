@@ -10,6 +10,7 @@ folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,15 @@ from sluice.operators import alert_reports as R
 from sluice.operators import alerts as A
 from sluice.session import ensure_utc, work_dir
 from sluice.sinks.alert_table import write_alert_load
-from sluice.sinks.appends import append_new
+from sluice.sinks.load_folder import LoadFolder
 from sluice.sources.tables import read_table
 
 # Reporting instant used when a caller gives none: end of the landed span.
 DEFAULT_AS_OF = "2025-03-29T00:00:00Z"
 
+#: A caller's change to the rows of the alert table before they are written.
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def alert_load(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF) -> A.AlertLoad:
     ensure_utc(spark)
@@ -38,30 +42,38 @@ def alert_table(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAU
 
 
 def ingest_alert_lines(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
-                       out: str | None = None) -> DataFrame:
-    """Load every landed line into the alert table; set bad lines aside; note unknown schemas.
+                       out: str | None = None, transform: Transform | None = None) -> DataFrame:
+    """Load the landed lines of all new files into the alert table; set bad lines aside; note unknown schemas.
 
-    Appends to `<out>/table`, writes rejected lines with file, line and reason
-    to `<out>/rejections`, notices to `<out>/notices` and the loaded, skipped
-    and rejected counts to `<out>/load_counts`. Returns the alert table.
+    Appends to `table` of the load folder `out`, and writes rejected lines with file, line and reason to `rejections`,
+    notices to `notices`, and the lines of each file by outcome to `history_file_path`. Returns the alert table.
     """
     out = out or work_dir(spark, "alerts")
-    load = alert_load(spark, root, as_of)
-    write_alert_load(load, out, mode="append")
-    return spark.read.parquet(f"{out}/table")
+    load_new_alert_files(read_table(spark, root, "alert_lines"), out, as_of, transform)
+    return LoadFolder(spark, out).read("table")
+
+
+def load_new_alert_files(lines: DataFrame, out: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
+                         transform: Transform | None = None) -> DataFrame:
+    """Load the files of `lines` (file_path, line_no, line) that no earlier run has loaded into the alert table of `out`.
+
+    Returns the load history: each file with the run that loaded it, and its lines by outcome.
+    """
+    ensure_utc(lines.sparkSession)
+    folder = write_alert_load(lines, lambda new: A.stage_alert_lines(new, as_of), "file_path", out, transform=transform)
+    return folder.read("history_file_path").select("file_path", "load_run", "lines", "loaded", "skipped", "rejected")
 
 
 def reload_alert_table(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
                        out: str | None = None) -> DataFrame:
     """Empty the alert table and reload it from all landed lines.
 
-    The overwrite replaces the old content in one write; running it twice
+    Readers see the old content until the new one is complete; running it twice
     gives the same table. Completeness figures go to `<out>/completeness`.
     """
     out = out or work_dir(spark, "alerts")
-    load = alert_load(spark, root, as_of)
-    write_alert_load(load, out, mode="overwrite")
-    table = spark.read.parquet(f"{out}/table")
+    ensure_utc(spark)
+    table = write_alert_load(read_table(spark, root, "alert_lines"), lambda lines: A.stage_alert_lines(lines, as_of), "file_path", out, True).read("table")
     R.load_completeness(table).write.mode("append").parquet(f"{out}/completeness")
     return table
 
@@ -71,9 +83,7 @@ def replay_alert_archive(spark: SparkSession, root: str, as_of: str | dt.datetim
     """Replay archived documents into the alert table, tagged as historical, raw JSON kept."""
     ensure_utc(spark)
     out = out or work_dir(spark, "alerts")
-    load = A.stage_archive_documents(read_table(spark, root, "alert_archive"), as_of)
-    write_alert_load(load, out, mode="append")
-    return spark.read.parquet(f"{out}/table")
+    return write_alert_load(read_table(spark, root, "alert_archive"), lambda docs: A.stage_archive_documents(docs, as_of), "object_key", out).read("table")
 
 
 def repair_alert_columns(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
@@ -98,22 +108,25 @@ def repair_alert_columns(spark: SparkSession, root: str, as_of: str | dt.datetim
 
 def compact_alert_rows(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
                        out: str | None = None) -> DataFrame:
-    """Append every line that is a JSON object to the compact table `<out>/compact`; the others go to `<out>/compact_failed`.
-
-    Both also hold file and line, by which a second run leaves out what is there.
-    """
+    """Append every line of new files that is a JSON object to `compact` in the load folder `out`, and the others to `compact_failed`."""
     ensure_utc(spark)
-    out, lines = out or work_dir(spark, "alerts"), read_table(spark, root, "alert_lines")
-    append_new(lines.where(~A.J.is_object(A.J.parse(F.col("line")))).select("file_path", "line_no", "line"),
-               f"{out}/compact_failed", ["file_path", "line_no"])
-    return append_new(A.compact_rows(lines, as_of), f"{out}/compact", ["file_path", "line_no"]).drop("file_path", "line_no")
+    folder = LoadFolder(spark, out or work_dir(spark, "alerts"))
+    lines = folder.untaken(read_table(spark, root, "alert_lines"), "file_path", "compact_history")
+    folder.commit({
+        "compact": A.compact_rows(lines, as_of),
+        "compact_failed": lines.where(~A.J.is_object(A.J.parse(F.col("line")))).select("file_path", "line_no", "line"),
+        "compact_history": lines.select("file_path").distinct(),
+    })
+    return folder.read("compact").drop("file_path", "line_no")
 
 
 def explode_alert_triggers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Append one row per trigger to `<out>/triggers`, which also holds file and line; a second run adds nothing."""
+    """Append one row per trigger of new files to `triggers` in the load folder `out`, which also holds file and line."""
     ensure_utc(spark)
-    rows = A.explode_triggers(read_table(spark, root, "alert_lines"))
-    return append_new(rows, f"{out or work_dir(spark, 'alerts')}/triggers", ["file_path", "line_no"]).drop("file_path", "line_no")
+    folder = LoadFolder(spark, out or work_dir(spark, "alerts"))
+    lines = folder.untaken(read_table(spark, root, "alert_lines"), "file_path", "trigger_history")
+    folder.commit({"triggers": A.explode_triggers(lines), "trigger_history": lines.select("file_path").distinct()})
+    return folder.read("triggers").drop("file_path", "line_no")
 
 
 def classify_alert_schema(spark: SparkSession, root: str) -> DataFrame:

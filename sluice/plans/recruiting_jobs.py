@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import recruiting as H
 from sluice.session import ensure_utc, work_dir
+from sluice.sinks.load_folder import LoadFolder
 from sluice.sources.tables import read_if_there, read_table
 
 
@@ -19,29 +20,32 @@ def parse_request_body(spark: SparkSession, root: str) -> DataFrame:
 def receive_recruiting_hooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Envelope every captured request; archive raw bodies; land NDJSON by arrival hour; feed accepted events.
 
-    Raw events go to `<out>/raw_archive` partitioned by arrival date (with
-    the request id); envelopes go to `<out>/landing` as NDJSON partitioned by
-    arrival year/month/day/hour; accepted events to `<out>/feed`. Any failed
-    write fails the job, so no request is acknowledged without being stored.
+    In the load folder `out`, raw events go to `raw_archive` by arrival date (with the request id), envelopes to
+    `landing` as NDJSON by arrival year, month, day and hour, and accepted events to `feed`. Any failed
+    write fails the job, so no request is acknowledged without being stored. `received` has the requests that are done, which
+    another run leaves out. Returns the events of all requests.
     """
     ensure_utc(spark)
-    out = out or work_dir(spark, "recruiting")
-    hooks = read_table(spark, root, "hook_requests")
+    folder = LoadFolder(spark, out or work_dir(spark, "recruiting"))
+    every = read_table(spark, root, "hook_requests")
+    hooks = folder.untaken(every, "request_id", "received")
     events = H.enveloped_events(hooks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hooks.select("request_id", "received_at", "event", F.to_date("received_at").alias("arrival_date")) \
-            .write.mode("append").partitionBy("arrival_date").parquet(f"{out}/raw_archive")
         t = F.col("received_at")
         envelope = events.select(
             F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"), "source",
             F.col("request_id").alias("lambda_request_id"), "environment",
             F.try_parse_json("payload_json").alias("payload"), "status",
             F.year(t).alias("year"), F.month(t).alias("month"), F.dayofmonth(t).alias("day"), F.hour(t).alias("hour"))
-        envelope.write.mode("append").partitionBy("year", "month", "day", "hour").json(f"{out}/landing")
-        events.where(F.col("status") == "accepted").write.mode("append").parquet(f"{out}/feed")
+        folder.commit({
+            "raw_archive": hooks.select("request_id", "received_at", "event", F.to_date("received_at").alias("arrival_date")),
+            "landing": envelope,
+            "feed": events.where(F.col("status") == "accepted"),
+            "received": hooks.select("request_id").distinct(),
+        }, feeds={"raw_archive": ("parquet", ["arrival_date"]), "landing": ("json", ["year", "month", "day", "hour"])})
     finally:
         events.unpersist()
-    return H.enveloped_events(hooks).drop("payload_json")
+    return H.enveloped_events(every).drop("payload_json")
 
 
 def backfill_recruiting(spark: SparkSession, root: str, dry_run: bool = False, out: str | None = None) -> DataFrame:

@@ -1,24 +1,33 @@
-"""Writing one staged alert load: the table, rejections, notices and counts."""
+"""Writing one staged alert load: the table, rejections, notices, counts and the history of inputs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators import alerts as A
-from sluice.sources.tables import not_in, read_if_there
+from sluice.sinks.load_folder import LoadFolder
+
+#: What was taken into an alert table: landed files and archived objects. A reload forgets both.
+HISTORIES = ("history_file_path", "history_object_key")
 
 
-def write_alert_load(load: A.AlertLoad, out: str, mode: str = "append") -> None:
-    """Write the four outputs of a load from one parse of the input.
+def write_alert_load(source: DataFrame, stage: Callable[[DataFrame], A.AlertLoad], key: str, out: str, replaces: bool = False,
+                     transform: Callable[[DataFrame], DataFrame] | None = None) -> LoadFolder:
+    """Load what is new in `source` into the tables of `out`, from one parse of it by `stage`.
 
-    Appending takes each input file or object once: those in `<out>/loaded_inputs` are left out, and that record is
-    written last. If a run stops before it, the next one adds only the rows that the outputs still lack.
+    Each input file or object, which `key` names, is taken once: `history_<key>` has those of earlier runs, with the run and
+    their lines by outcome, also of files without a loadable line. A load that replaces takes everything, in place of all earlier
+    runs. `transform` gets the rows of the alert table before they are written, and returns rows with the same columns.
 
-    The staged rows are persisted without their VARIANT columns (only what
-    the outputs need), so the input is parsed once; a lost executor simply
-    recomputes its partitions from the source.
+    The staged rows are persisted without their VARIANT columns (only what the outputs need), so the input is parsed once; a
+    lost executor simply recomputes its partitions from the source.
     """
+    folder = LoadFolder(source.sparkSession, out)
+    load = stage(source if replaces else folder.untaken(source, key, f"history_{key}"))
     version, _ = A.schema_version(F.col("alert"))
     kinds = F.array_compact(F.array(
         F.when(A.J.is_object(F.col("record")) & (version == "unknown"), F.lit("unknown_schema")),
@@ -27,23 +36,17 @@ def write_alert_load(load: A.AlertLoad, out: str, mode: str = "append") -> None:
     keep = [*load.keys, "status", "column_name", "reason",
             F.when(F.col("status") == "rejected", F.col("record_text")).alias("original"),
             *A.TABLE_COLUMNS, kinds.alias("_notice_kinds")]
-    spark, source = load.staged.sparkSession, load.keys[0]
-    there = (lambda name: read_if_there(spark, f"{out}/{name}")) if mode == "append" else lambda name: None
-    staged = not_in(load.staged.select(*keep), there("loaded_inputs"), [source]).persist(StorageLevel.MEMORY_AND_DISK)
+    staged, status = load.staged.select(*keep).persist(StorageLevel.MEMORY_AND_DISK), F.col("status")
+    table = staged.where(status == "loaded").select(*A.TABLE_COLUMNS)
+    counts = [F.count(F.lit(1)).alias("lines"), *[F.count_if(status == s).alias(s) for s in ("loaded", "skipped", "rejected")]]
     try:
-        status = F.col("status")
-        not_in(staged.where(status == "loaded").select(*A.TABLE_COLUMNS), there("table"), ["id"]).write.mode(mode).parquet(f"{out}/table")
-        not_in(staged.where(status == "rejected").select(*load.keys, "column_name", "reason", "original"),
-               there("rejections"), list(load.keys)).write.mode(mode).parquet(f"{out}/rejections")
-        not_in(staged.select(*load.keys, F.explode("_notice_kinds").alias("kind"), F.col("payload_json").alias("payload")),
-               there("notices"), [*load.keys, "kind"]).write.mode(mode).parquet(f"{out}/notices")
-        staged.agg(
-            F.count_if(status == "loaded").alias("loaded"),
-            F.count_if(status == "skipped").alias("skipped"),
-            F.count_if(status == "rejected").alias("rejected"),
-            F.count(F.lit(1)).alias("total"),
-            F.current_timestamp().alias("written_at"),
-        ).write.mode("append").parquet(f"{out}/load_counts")
-        staged.select(source).distinct().write.mode(mode).parquet(f"{out}/loaded_inputs")
+        folder.commit({
+            "table": table if transform is None else transform(table).select(*A.TABLE_COLUMNS),
+            "rejections": staged.where(status == "rejected").select(*load.keys, "column_name", "reason", "original"),
+            "notices": staged.select(*load.keys, F.explode("_notice_kinds").alias("kind"), F.col("payload_json").alias("payload")),
+            f"history_{key}": staged.groupBy(key).agg(
+                F.lit(folder.next_run).alias("load_run"), *counts, F.current_timestamp().alias("loaded_at")),
+        }, replaces, empties=tuple(h for h in HISTORIES if replaces and h != f"history_{key}"))
     finally:
         staged.unpersist()
+    return folder

@@ -19,10 +19,10 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
-def read_if_there(spark: SparkSession, path: str, form: str = "parquet", schema: str | None = None) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, form: str = "parquet", schema: str | None = None, **options: bool) -> DataFrame | None:
     """The table at `path`, or None if nothing was written there yet. Any other failure to read is raised."""
     try:
-        return spark.read.load(path, form, schema)
+        return spark.read.load(path, form, schema, **options)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

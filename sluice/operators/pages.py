@@ -53,14 +53,14 @@ def classify_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def consumed_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pages a fetch actually reads under the stop rules, with per-(run, school) outcome.
 
-    Adds `failed` (the school answered 401) and `fetched` (records on consumed
-    pages). A 401 school consumes all its (retried) pages and yields nothing.
+    Adds `failed` (the school answered with anything but 200 or 404). Such a school consumes all its (retried) pages and
+    yields nothing, so that no part of it passes for the whole.
     """
     classified = classify_pages(pages, page_size)
     keys = ["run_id", "school_id"]
     stops = classified.groupBy(*keys).agg(
         F.min(F.when(F.col("stops"), F.col("page_no"))).alias("stop_page"),
-        F.bool_or(F.col("status_code") == 401).alias("failed"),
+        F.bool_or(~F.col("status_code").isin(200, 404)).alias("failed"),
     )
     joined = classified.join(stops, keys)
     consumed = F.col("failed") | F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page"))

@@ -10,6 +10,8 @@ failed and stay pending.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from sluice.operators import attendance as T
 from sluice.operators import pages as P
 from sluice.plans.attendance_jobs import drop_landed, landing, load_typed
 from sluice.session import ensure_utc, work_dir
+from sluice.sources.paged_api import Fetch, api_pages
 from sluice.sources.tables import read_if_there, read_table
 
 FETCH_COLUMNS = ["run_id", "schoolId", "id", "studentId", "meetingTimeId", "meetingTime_id",
@@ -62,17 +65,38 @@ def fetched_records(pages: DataFrame, todo: DataFrame) -> tuple[DataFrame, DataF
 
 
 def fetch_and_land(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Fetch pending schools, drop landed school-days, land by record date, then update the ledger.
+    """Fetch pending schools from captured pages and land what is new."""
+    ensure_utc(spark)
+    todo = pending_pages(spark, root, read_if_there(spark, f"{out}/ledger"))
+    return land_pages(spark, root, out, read_table(spark, root, "attendance_pages"), todo)
+
+
+def fetch_from_api(spark: SparkSession, root: str, out: str, run_id: str, fetch: Fetch, tries: int = 3, pause: float = 1.0) -> DataFrame:
+    """Fetch the schools that run `run_id` still has to do from the API, and land what is new.
+
+    `fetch` gets a school and a page number, and returns the status code and the body. The pages are kept in `<out>/pages`, in a
+    folder for each attempt. Only the ids of listed schools reach the driver.
+    """
+    ensure_utc(spark)
+    done = read_table(spark, root, "fetch_ledger").select("run_id", "school_id")
+    ledger = read_if_there(spark, f"{out}/ledger")
+    done = (done if ledger is None else done.unionByName(ledger.select("run_id", "school_id"))).where(F.col("run_id") == run_id)
+    schools = read_table(spark, root, "schools").where("school_id is not null").select("school_id").distinct().join(done, "school_id", "left_anti")
+    path = f"{out}/pages/attempt={uuid.uuid4().hex}"
+    api_pages(spark, [r.school_id for r in schools.orderBy("school_id").collect()], fetch, tries, pause).withColumn(
+        "run_id", F.lit(run_id)).write.parquet(path)
+    pages = spark.read.parquet(path)
+    return land_pages(spark, root, out, pages, pages.select("run_id", "school_id").distinct())
+
+
+def land_pages(spark: SparkSession, root: str, out: str, pages: DataFrame, todo: DataFrame) -> DataFrame:
+    """Take the records of the schools in `todo`, drop landed school-days, land by record date, then update the ledger.
 
     Landing goes to `<out>/landing_parquet` and `<out>/landing_json`
     (separate roots, partitioned by the record's year/month/day). Ledger rows
     for finished schools are appended to `<out>/ledger` after the data is
     written; failed schools go to `<out>/failed`. Returns the landed records.
     """
-    ensure_utc(spark)
-    pages = read_table(spark, root, "attendance_pages")
-    prior_ledger = read_if_there(spark, f"{out}/ledger")
-    todo = pending_pages(spark, root, prior_ledger)
     rows, outcome = fetched_records(pages, todo)
     rows, outcome = rows.persist(StorageLevel.MEMORY_AND_DISK), outcome.persist(StorageLevel.MEMORY_AND_DISK)
     cols, new = [c for c, _ in T.LANDING_TYPES], {}

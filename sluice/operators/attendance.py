@@ -134,6 +134,13 @@ def earliest_partition_rows(typed: DataFrame) -> DataFrame:
     return _pick(typed, ["id"], order, TYPED_COLUMNS)
 
 
+def newest_per_id(typed: DataFrame) -> DataFrame:
+    """Per id: latest modification, then greatest status, date and partition (nulls lowest), then the greatest other values."""
+    first = ["modified_on", "attendance_status", "attendance_date", "year", "month", "day"]
+    rest = [c for c in TYPED_COLUMNS if c not in ("id", *first)]
+    return typed.groupBy("id").agg(F.max(F.struct(*first, *rest)).alias("r")).select("id", "r.*").select(*TYPED_COLUMNS)
+
+
 def upsert_newer(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge one-row-per-id `source` into `target`: insert new ids, replace only strictly newer rows.
 

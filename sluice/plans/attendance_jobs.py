@@ -17,6 +17,8 @@ from sluice.functions.times import parse_mdy, utc
 from sluice.operators import attendance as T
 from sluice.operators import pages as P
 from sluice.session import ensure_utc, work_dir
+from sluice.sinks.load_folder import LoadFolder
+from sluice.sinks.merged_table import merge_changes
 from sluice.sources.tables import not_in, read_if_there, read_table
 
 DEFAULT_AS_OF = "2025-03-29T00:00:00Z"
@@ -113,6 +115,25 @@ def upsert_attendance(spark: SparkSession, root: str, cutoff: str = "2025-02-15T
     return spark.read.parquet(f"{out}/merged")
 
 
+def merge_attendance_changes(spark: SparkSession, root: str, out: str | None = None, ends: tuple[str | None, ...] = (
+        "2025-02-01T00:00:00Z", "2025-03-01T00:00:00Z", "2025-04-01T00:00:00Z", None)) -> DataFrame:
+    """Merge landed rows into the typed table of the load folder `out`, run by run, and return the merge log.
+
+    Each run takes the rows modified before its end and not before the last run's; None takes the rest. Only days with a
+    changed row are written again. `left_out` counts the rows without an id or a time of modification, which take no part.
+    """
+    folder, rows = LoadFolder(spark, out or work_dir(spark, "attendance")), T.type_attendance(landing(spark, root))
+    usable, start = rows.where("id is not null and modified_on is not null"), None
+    for end in ends:
+        some = usable if start is None else usable.where(F.col("modified_on") >= utc(start))
+        some = some if end is None else some.where(F.col("modified_on") < utc(end))
+        left_out = {} if start else {"left_out": rows.agg(F.count_if(F.col("id").isNull()).alias("without_id"),
+                                                          F.count_if(F.col("id").isNotNull() & F.col("modified_on").isNull()).alias("without_time"))}
+        merge_changes(folder, "typed", T.newest_per_id(some), left_out)
+        start = end
+    return folder.read("merge_log")
+
+
 def _latest_status_ties(rows: DataFrame) -> DataFrame:
     """Per id: latest modified_on (nulls last), then later partition, then larger attendance_status."""
     m, s = F.col("modified_on"), F.col("attendance_status")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import alert_reports as R
 from sluice.operators import alerts as A
+from sluice.operators import intake as I
 from sluice.session import ensure_utc, work_dir
 from sluice.sinks.alert_table import write_alert_load
 from sluice.sinks.load_folder import LoadFolder
@@ -86,6 +87,37 @@ def replay_alert_archive(spark: SparkSession, root: str, as_of: str | dt.datetim
     return write_alert_load(read_table(spark, root, "alert_archive"), lambda docs: A.stage_archive_documents(docs, as_of), "object_key", out).read("table")
 
 
+def receive_device_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take in device alert webhooks, here the documents of the alert archive, and return one event for each request.
+
+    In the load folder `out`, accepted requests land in `landing` as NDJSON by arrival year, month, day and hour; rejected ones
+    keep their body in `rejected`, and `notices` has alerts of unknown schema. Raw bodies go to a load folder of their own,
+    `<out>/archive`, by arrival date. If that fails, `archive_failures` says why, the landing goes on without a raw
+    location, and the next run archives what is missing. A failed landing fails the job, and can be repeated.
+    """
+    ensure_utc(spark)
+    out = out or work_dir(spark, "alerts")
+    every = read_table(spark, root, "alert_archive").select(F.col("object_key").alias("request_id"), F.col("stored_at").alias("arrived_at"), F.col("document").alias("text"))
+    archive, location, failure = LoadFolder(spark, f"{out}/archive"), f"{out}/archive/bodies/arrival_date=", None
+    missing = archive.untaken(every, "request_id", "archived")
+    try:
+        archive.commit({"bodies": missing.withColumn("arrival_date", F.to_date("arrived_at")), "archived": missing.select("request_id")},
+                       feeds={"bodies": ("parquet", ["arrival_date"])})
+    except Exception as error:  # whatever the store raises: alerts must not wait for their archive
+        location, failure = None, str(error)[:1000]
+    folder = LoadFolder(spark, out)
+    new = I.alert_requests(folder.untaken(every, "request_id", "received"))
+    unknown = A.schema_version(F.col("alert"))[0] == "unknown"
+    folder.commit({
+        "landing": I.landed_events(new, location),
+        "rejected": new.where("status = 'rejected'").select("request_id", "arrived_at", "text"),
+        "notices": new.where((F.col("status") == "accepted") & unknown).select("request_id", F.to_json("alert").alias("payload")),
+        "received": new.select("request_id"),
+        "archive_failures": spark.createDataFrame([(failure,)] if failure else [], "reason string"),
+    }, feeds={"landing": ("json", ["year", "month", "day", "hour"])})
+    return I.alert_events(I.alert_requests(every))
+
+
 def repair_alert_columns(spark: SparkSession, root: str, as_of: str | dt.datetime = DEFAULT_AS_OF,
                          out: str | None = None) -> DataFrame:
     """Re-derive the 29 alert columns of a name-matched load where device name or alert type is null.

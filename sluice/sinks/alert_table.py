@@ -38,14 +38,15 @@ def write_alert_load(source: DataFrame, stage: Callable[[DataFrame], A.AlertLoad
             *A.TABLE_COLUMNS, kinds.alias("_notice_kinds")]
     staged, status = load.staged.select(*keep).persist(StorageLevel.MEMORY_AND_DISK), F.col("status")
     table = staged.where(status == "loaded").select(*A.TABLE_COLUMNS)
-    counts = [F.count(F.lit(1)).alias("lines"), *[F.count_if(status == s).alias(s) for s in ("loaded", "skipped", "rejected")]]
+    counts = [F.count_if(status == s).alias(s) for s in ("loaded", "skipped", "rejected")]
     try:
         folder.commit({
             "table": table if transform is None else transform(table).select(*A.TABLE_COLUMNS),
             "rejections": staged.where(status == "rejected").select(*load.keys, "column_name", "reason", "original"),
             "notices": staged.select(*load.keys, F.explode("_notice_kinds").alias("kind"), F.col("payload_json").alias("payload")),
+            "load_counts": staged.agg(*counts, F.count(F.lit(1)).alias("total"), F.current_timestamp().alias("written_at")),
             f"history_{key}": staged.groupBy(key).agg(
-                F.lit(folder.next_run).alias("load_run"), *counts, F.current_timestamp().alias("loaded_at")),
+                F.lit(folder.next_run).alias("load_run"), F.count(F.lit(1)).alias("lines"), *counts, F.current_timestamp().alias("loaded_at")),
         }, replaces, empties=tuple(h for h in HISTORIES if replaces and h != f"history_{key}"))
     finally:
         staged.unpersist()

@@ -20,7 +20,7 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 #: character. It has a million of them, so texts with longer white space are cut there beforehand.
 LONG = 500_000
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_LONG_SPACE = re.compile(f"[{_SPACE}]{{{LONG},}}+(?=[^{_SPACE}])")
+_WHITE = re.compile(f"[{_SPACE}]+")
 
 
 def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
@@ -41,9 +41,10 @@ def encoding(path: str) -> tiktoken.Encoding:
 def _parts(text: str | None) -> Iterator[str]:
     """The text, cut where it is split anyway, so that no part has long white space before something else."""
     at = 0
-    for space in _LONG_SPACE.finditer(text or "") if text and len(text) > LONG else ():
-        yield text[at:space.end() - 1]
-        at = space.end() - 1
+    for space in _WHITE.finditer(text) if text and len(text) > LONG else ():
+        if space.end() - space.start() >= LONG and space.end() < len(text):
+            yield text[at:space.end() - 1]
+            at = space.end() - 1
     yield (text or "")[at:]
 
 

@@ -182,7 +182,7 @@ def test_long_white_space_and_large_ids_beside_null(spark, tokenizer):
     rows = defaultdict(dict)
     for r in best_fit_packing.matrices(docs, tokens.vocabulary_path()).collect():
         ids = np.frombuffer(r.input_ids, "<u4").tolist()
-        for i, start, a, b in zip(r.doc_ids, r.starts, r.cu_seqlens, r.cu_seqlens[1:], strict=True):
+        for i, start, a, b in zip(r.doc_ids, r.starts, r.cu_seqlens[:-1], r.cu_seqlens[1:], strict=True):
             rows[i][start] = ids[a:b]
     assert {i: [x for _, ids in sorted(p.items()) for x in ids] for i, p in rows.items()} == want
     for operator in (slack_packing.pack, best_fit_packing.matrices):

@@ -190,16 +190,20 @@ def parse_records(df: DataFrame, text_col: str, keys: list[str]) -> DataFrame:
     return staged.select("*", J.unwrap(F.col("record")).alias("alert"))
 
 
+def _row_id(df: DataFrame, namespace: str, keys: list[str]) -> Column:
+    return F.col("id") if "id" in df.columns else F.xxhash64(F.lit(namespace), *keys)
+
+
 def stage_alerts(df: DataFrame, text_col: str, keys: list[str], as_of: str | dt.datetime,
                  id_namespace: str, envelope: dict[str, Column] | None = None) -> AlertLoad:
     """Parse, classify and type alert records held as JSON text.
 
-    `keys` identify an input row (for example file_path and line_no) and feed
-    the surrogate id, a 64-bit hash of the namespace and the keys: stable when
-    the same input is loaded again and the same in batch and stream runs.
+    `keys` identify an input row (for example file_path and line_no). Its `id`
+    is the input's column of that name, which tables that are written have.
+    Reports, which never show it, go without: there a hash of the keys stands in.
     `envelope` overrides envelope columns (a replay sets its own source).
     """
-    staged = parse_records(df, text_col, keys)
+    staged = parse_records(df.withColumn("id", _row_id(df, id_namespace, keys)), text_col, ["id", *keys])
     staged = staged.select(
         "*",
         *_extract(F.col("record"), _ENVELOPE_SPEC),
@@ -216,8 +220,7 @@ def stage_alerts(df: DataFrame, text_col: str, keys: list[str], as_of: str | dt.
     is_obj = J.is_object(F.col("record"))
     staged = staged.select(
         *keys, "record_text", "record", "alert",
-        F.xxhash64(F.lit(id_namespace), *[F.col(k) for k in keys]).alias("id"),
-        utc(iso_text(as_of)).alias("ingestion_timestamp"),
+        "id", utc(iso_text(as_of)).alias("ingestion_timestamp"),
         *env_cols, *alert_cols, "payload_json",
         F.when(blank, "skipped").when(~is_obj, "rejected").alias("_pre"),
         failed_col.alias("_failed"),
@@ -415,7 +418,8 @@ def naive_rows(lines: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     rejecting the row; payload_json is the payload object's JSON, else null.
     """
     rec = J.parse(F.col("line"))
-    df = lines.select("file_path", "line_no", rec.alias("r")).where(J.is_object(F.col("r")))
+    df = lines.select("file_path", "line_no", _row_id(lines, "alert_lines", ["file_path", "line_no"]).alias("id"), rec.alias("r")) \
+        .where(J.is_object(F.col("r")))
     flat = [(name, f"$.{name}", "text" if kind == "tags" else kind, width)
             for name, _, kind, width in ALERT_FIELDS]
     payload = J.field(F.col("r"), "$.payload")
@@ -425,8 +429,7 @@ def naive_rows(lines: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     typed_cols, _ = _typed_columns(_ENVELOPE_SPEC + flat)
     return df.select(
         "file_path", "line_no",
-        F.xxhash64(F.lit("alert_lines"), F.col("file_path"), F.col("line_no")).alias("id"),
-        utc(iso_text(as_of)).alias("ingestion_timestamp"),
+        "id", utc(iso_text(as_of)).alias("ingestion_timestamp"),
         *typed_cols, "payload_json",
     )
 

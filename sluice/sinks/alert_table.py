@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import alerts as A
 from sluice.sinks.load_folder import LoadFolder
+from sluice.sinks.name_numbers import numbered, with_ids
 
 #: What was taken into an alert table: landed files and archived objects. A reload forgets both.
 HISTORIES = ("history_file_path", "history_object_key")
@@ -21,13 +22,15 @@ def write_alert_load(source: DataFrame, stage: Callable[[DataFrame], A.AlertLoad
 
     Each input file or object, which `key` names, is taken once: `history_<key>` has those of earlier runs, with the run and
     their lines by outcome, also of files without a loadable line. A load that replaces takes everything, in place of all earlier
-    runs. `transform` gets the rows of the alert table before they are written, and returns rows with the same columns.
+    runs. Ids are made from the number that an input has in `numbers_<key>`, which a reload keeps, and the line. `transform` gets the rows of the alert table before they are written, and returns rows with the same columns.
 
     The staged rows are persisted without their VARIANT columns (only what the outputs need), so the input is parsed once; a
     lost executor simply recomputes its partitions from the source.
     """
     folder = LoadFolder(source.sparkSession, out)
-    load = stage(source if replaces else folder.untaken(source, key, f"history_{key}"))
+    names = source.select(key).distinct()
+    numbers = numbered(names if replaces else folder.untaken(names, key, f"history_{key}"), f"{folder.path}/numbers_{key}")
+    load = stage(with_ids(source, numbers, key, "line_no" if "line_no" in source.columns else None))
     version, _ = A.schema_version(F.col("alert"))
     kinds = F.array_compact(F.array(
         F.when(A.J.is_object(F.col("record")) & (version == "unknown"), F.lit("unknown_schema")),

@@ -23,7 +23,7 @@ def whole(spark, odd, tmp_path_factory):
     return rows(alert_jobs.ingest_alert_lines(spark, odd, out=str(tmp_path_factory.mktemp("whole"))))
 
 
-def test_a_run_stopped_at_any_write_can_be_repeated(spark, lines, whole, tmp_path, monkeypatch):
+def test_a_run_stopped_at_any_write_can_be_repeated(spark, odd, lines, whole, tmp_path, monkeypatch):
     half = lines.where(F.xxhash64("file_path") % 2 == 0)
     history = alert_jobs.load_new_alert_files(half, str(tmp_path))
     before = rows(history)
@@ -44,7 +44,13 @@ def test_a_run_stopped_at_any_write_can_be_repeated(spark, lines, whole, tmp_pat
         monkeypatch.undo()
         assert rows(LoadFolder(spark, str(tmp_path)).read("history_file_path").select(history.columns)) == before
     runs = {r.file_path: r for r in alert_jobs.load_new_alert_files(lines, str(tmp_path)).collect()}
-    assert rows(LoadFolder(spark, str(tmp_path)).read("table")) == whole
+    unstopped = f"{tmp_path}/unstopped"
+    for part in (half, lines):
+        alert_jobs.load_new_alert_files(part, unstopped)
+    table = LoadFolder(spark, str(tmp_path)).read("table")
+    assert rows(table) == rows(LoadFolder(spark, unstopped).read("table"))
+    at_once = alert_jobs.alert_table(spark, odd).drop("id")
+    assert rows(table.drop("id")) == rows(at_once) and len(whole) == table.select("id").distinct().count()
     counted = Counter(r.file_path for r in lines.collect())
     assert {path: r.lines for path, r in runs.items()} == counted and all(r.lines == r.loaded + r.skipped + r.rejected for r in runs.values())
     first = {r.file_path for r in half.collect()}

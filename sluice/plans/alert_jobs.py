@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import alert_reports as R
+from sluice.operators import alert_trends as T
 from sluice.operators import alerts as A
 from sluice.operators import intake as I
 from sluice.session import ensure_utc, work_dir
 from sluice.sinks.alert_table import write_alert_load
 from sluice.sinks.load_folder import LoadFolder
+from sluice.sinks.name_numbers import numbered, with_ids
 from sluice.sources.tables import read_table
 
 # Reporting instant used when a caller gives none: end of the landed span.
@@ -127,7 +129,9 @@ def repair_alert_columns(spark: SparkSession, root: str, as_of: str | dt.datetim
     """
     ensure_utc(spark)
     out = out or work_dir(spark, "alerts")
-    naive = A.naive_rows(read_table(spark, root, "alert_lines"), as_of).drop("file_path", "line_no")
+    lines = read_table(spark, root, "alert_lines")
+    lines = with_ids(lines, numbered(lines.select("file_path"), f"{out}/numbers_file_path"), "file_path", "line_no")
+    naive = A.naive_rows(lines, as_of).drop("file_path", "line_no")
     repaired = A.repair_columns(naive).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         repaired.drop("repaired").write.mode("overwrite").parquet(f"{out}/repaired_table")
@@ -258,3 +262,14 @@ def device_alert_digest(spark: SparkSession, root: str, as_of: str | dt.datetime
     kept = R.dedup_alerts(rows, keep)
     end = dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
     return R.device_alert_digest(kept, end - dt.timedelta(days=7), end)
+
+
+def device_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Outages of devices, from the alerts that begin and end them, each with its length."""
+    return T.device_outages(alert_table(spark, root))
+
+
+def network_daily_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts and mean temperature by network and day, with figures over seven days. Redelivered alerts count once."""
+    rows = alert_table(spark, root, with_keys=True)
+    return T.network_daily_trends(R.dedup_alerts(rows, ["network_id", "occurred_at", "trigger_type", "trigger_sensor_value"]))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import best_fit_packing, conversations, decontamination, hard_negatives, language_id, manifest, mixing, page_text, quality_classifier, quality_rules, simhash, slack_packing, voronoi_search
-from sluice.llm.tokens import vocabulary_path
+from sluice.llm.tokens import token_count, vocabulary_path
 from sluice.llm.training import fold
+from sluice.session import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,9 +85,9 @@ def source_domain() -> Column:
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """As many tokens as the corpus has, mixed to target weights: each document taken, once for each epoch that takes it."""
-    docs = _table(spark, root, "documents")
-    return mixing.mixed(docs, source_domain(), MIX).select(
-        "doc_id", source_domain().alias("domain"), "lang", "source", mixing.tokens(F.col("text")).alias("tokens"), "epoch")
+    path = work_dir(spark, "document-sizes")
+    _table(spark, root, "documents").select("doc_id", source_domain().alias("domain"), "lang", "source", token_count(F.col("text"), vocabulary_path()).alias("tokens")).write.parquet(path)
+    return mixing.mixed(spark.read.parquet(path), F.col("domain"), MIX, F.col("tokens"))
 
 
 def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

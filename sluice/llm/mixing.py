@@ -8,7 +8,6 @@ epochs of its documents, and of one more epoch, in that epoch's seeded order, th
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -21,14 +20,8 @@ LEVELS = ("domain", "lang", "source")
 COARSE = 12
 
 
-def tokens(text: Column) -> Column:
-    """Words of the whole text, as a measure of its tokens; 0 for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit("[^ \\t\\n\\x0B\\f\\r]+")), F.lit(0)).cast("long")
-
-
-def _labelled(docs: DataFrame, domain: Column) -> DataFrame:
-    return docs.select(F.struct("*").alias("row"), "doc_id", F.coalesce(domain, F.lit("")).alias("domain"),
-                       F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
+def _labels(domain: Column) -> list[Column]:
+    return [F.coalesce(value, F.lit("")).alias(level) for level, value in zip(LEVELS, (domain, F.col("lang"), F.col("source")), strict=True)]
 
 
 def _dealt(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -69,16 +62,18 @@ def _place(seed: int, epoch: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, "doc_id"), 1)
 
 
-def mixed(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, float]], share: float = 1.0, epochs: int = 4,
+def mixed(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, float]], tokens: Column, share: float = 1.0, epochs: int = 4,
           seed: int = 42) -> DataFrame:
     """The chosen rows of `docs`, with all their columns, and `epoch`, which replaces a column of that name.
 
-    The mix has as many tokens as `docs`, times `share`. Leaves with fewer than their weight asks for repeat their documents,
-    up to `epochs` times; others leave out what exceeds their budget. Rows of one epoch stand together, so that a
-    document's repetitions are apart. A leaf exceeds its budget by less than a
-    document. Null labels are a label of their own. Texts without words take no budget; they come along
-    where their place in the order is within the part taken. Budgets follow from sums over all documents. The plan has
-    one row for each leaf and is written first, so Spark broadcasts it only if it is small; texts are never shuffled.
+    `tokens` is the size of a row. The mix has as many tokens as `docs`, times `share`. Leaves with fewer than their weight asks
+    for repeat their documents, up to `epochs` times; others leave out what exceeds their budget. A leaf exceeds its budget by
+    less than a document. Null labels are a label of their own. Rows without tokens take no budget; they come along
+    where their place in the order is within the part taken. Rows with the same `doc_id`, or none, share a place and are taken
+    together. Rows come in no order; to keep a document's repetitions apart, write the mix by `epoch`.
+
+    Sizes are computed once, and budgets follow from sums over all documents. The plan has one row for each leaf and is written
+    first, so Spark broadcasts it only if it is small; texts are read once more to choose, and never shuffled.
     """
     spark = docs.sparkSession
 
@@ -88,7 +83,7 @@ def mixed(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, fl
         return spark.read.parquet(path)
 
     leaf = list(LEVELS)
-    counted = written(_labelled(docs, domain).select("doc_id", *leaf, tokens(F.col("row")["text"]).alias("n")), "token-counts")
+    counted = written(docs.select("doc_id", *_labels(domain), tokens.alias("n")), "token-counts")
     sizes = counted.groupBy(*leaf).agg(F.sum("n").alias("tokens"))
     whole = F.floor(F.col("budget") / F.col("tokens"))
     plan = written(budgets(sizes, weights, share, epochs).select(
@@ -102,7 +97,8 @@ def mixed(docs: DataFrame, domain: Column, weights: Mapping[str, Mapping[str, fl
     ends = placed.join(last, [*leaf, "coarse"]).withColumn("own", before("place")).where(F.col("before") + F.col("own") < F.col("rest"))
     ends = written(plan.join(ends.groupBy(*leaf).agg(F.max("place").alias("last")), leaf, "left"), "mixing-plan")
 
-    taken = _labelled(docs, domain).join(ends, leaf).withColumn(
-        "times", F.col("whole") + F.when(_place(seed, F.col("whole")) <= F.col("last"), 1).otherwise(0)).where("times > 0")
-    columns = [F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"]
-    return reduce(DataFrame.union, [taken.where(F.col("times") > e).select(*columns, F.lit(e).alias("epoch")) for e in range(epochs)])
+    place = _place(seed, F.col("whole"))
+    times = F.col("whole") + F.when(place <= F.col("last"), 1).otherwise(0)
+    taken = docs.select(F.struct("*").alias("row"), "doc_id", *_labels(domain)).join(ends, leaf).withColumn("times", times).where("times > 0")
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"],
+                        F.explode(F.sequence(F.lit(0), F.col("times").cast("int") - 1)).alias("epoch"))

@@ -9,6 +9,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import tiktoken
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: The id that ends each document.
 END = (1).to_bytes(4, "little")
@@ -59,6 +61,16 @@ def encoded(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[tuple[int
             yield doc_id, b"".join(ids(part, allowed_special="all").astype("<u4").tobytes() for part in _parts(text)) + END
 
 
+def token_count(text: Column, path: str) -> Column:
+    """How many ids a whole text has, with the one that ends it. A null text is like an empty one."""
+    def counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids = encoding(path).encode_to_numpy
+        for some in texts:
+            yield pa.array([1 + sum(len(ids(part, allowed_special="all")) for part in _parts(t)) for t in some.to_pylist()], pa.int64())
+
+    return F.arrow_udf(counts, "long")(text)
+
+
 def batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as a batch. Whole numbers stay exact beside nulls, which a pandas column would turn into floats."""
     return pa.record_batch([pa.array([row[i] for row in rows], field.type) for i, field in enumerate(schema)], schema)

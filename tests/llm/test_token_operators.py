@@ -143,10 +143,15 @@ def test_budgets_go_to_siblings_before_ancestors(spark):
     assert found == pytest.approx({("a", "en", "s1"): 100, ("a", "en", "s2"): 350, ("a", "fr", "s1"): 450, ("b", "en", "s3"): 300})
 
 
+def words():
+    """Words as the size of a document, which plain Python counts as easily."""
+    return F.regexp_count("text", F.lit("w")).cast("long")
+
+
 def test_mixed_documents_fill_their_budgets(spark):
     rows = [(i, "w " * (i % 7), "en" if i % 3 else None, f"s{i % 2}", "old") for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, epoch string")
-    found = mixing.mixed(docs, F.col("source"), {"domain": {"s0": 3.0}}, share=0.9, epochs=2).collect()
+    found = mixing.mixed(docs, F.col("source"), {"domain": {"s0": 3.0}}, words(), share=0.9, epochs=2).collect()
     taken = defaultdict(int)
     for r in found:
         taken[r.source, r.lang] += len(r.text.split())
@@ -158,7 +163,7 @@ def test_mixed_documents_fill_their_budgets(spark):
     for r in found:
         epochs[r.doc_id].add(r.epoch)
     assert all(e in ({0}, {0, 1}) for e in epochs.values()) and sum(map(len, epochs.values())) == len(found)
-    assert mixing.mixed(docs.limit(0), F.col("source"), {}).count() == 0
+    assert mixing.mixed(docs.limit(0), F.col("source"), {}, words()).count() == 0
 
 
 def test_a_mix_has_as_many_tokens_as_its_documents(spark):
@@ -166,10 +171,25 @@ def test_a_mix_has_as_many_tokens_as_its_documents(spark):
     docs = spark.createDataFrame([(i, "w " * 5, "en", "src0" if i < 40 else "src1") for i in range(100)], "doc_id long, text string, lang string, source string")
     found = corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()
     assert {r.source: r["count"] for r in found} == {"src0": 50, "src1": 50}
-    even = mixing.mixed(docs.where("doc_id >= 20 and doc_id < 60"), F.col("source"), {}).collect()
+    even = mixing.mixed(docs.where("doc_id >= 20 and doc_id < 60"), F.col("source"), {}, words()).collect()
     assert sorted(r.doc_id for r in even) == list(range(20, 60))
 
 
+def test_budgets_hold_in_token_ids(spark, tokenizer):
+    # texts made up for this test: one source writes without spaces; some rows are null, empty or have a repeated id
+    texts = {"spaced": "the cat sat on the mat again ", "unspaced": "\u732b\u5750\u5728\u57ab\u5b50\u4e0a\u3002"}
+    rows = [(i // 2 * 2 if i < 10 else i, texts[s] * (i % 5 + 1) if i > 3 else [None, ""][i % 2], None, s) for s in texts for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    size = lambda text: 1 + len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+    counts = docs.select("text", tokens.token_count(F.col("text"), tokens.vocabulary_path()).alias("n")).collect()
+    assert all(r.n == size(r.text) for r in counts)
+    taken = defaultdict(int)
+    for r in mixing.mixed(docs, F.lit("all"), {}, tokens.token_count(F.col("text"), tokens.vocabulary_path())).collect():
+        taken[r.source] += size(r.text)
+    half, longest = sum(r.n for r in counts) / 2, max(r.n for r in counts)
+    assert all(half <= taken[s] < half + 2 * longest for s in texts)
+
+
 def test_long_white_space_and_large_ids_beside_null(spark, tokenizer):
     # texts made up for this test: white space longer than the splitter can step back over, before a letter and at the end
     texts = {2**60 + 1: " " * 1_100_000 + "a b", None: "x" + "\n\t" * 550_000 + "y", 2**60 + 3: "a\u3000" + " " * 1_100_000, 2**60 + 5: None}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import jobs, mixing, quality_classifier, quality_rules, simhash, slack_packing
-from sluice.llm.tokens import vocabulary_path
+from sluice.llm.tokens import token_count, vocabulary_path
 from sluice.session import work_dir
 
 #: Documents with a lower quality score go.
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mixes as many tokens as there are to the target weights; documents of short sources return up to four times."""
-    return mixing.mixed(docs, jobs.source_domain(), jobs.MIX).drop("epoch")
+    return mixing.mixed(docs, jobs.source_domain(), jobs.MIX, token_count(F.col("text"), vocabulary_path())).drop("epoch")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

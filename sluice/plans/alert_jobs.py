@@ -170,24 +170,9 @@ def classify_alert_schema(spark: SparkSession, root: str) -> DataFrame:
     return A.classify(load.staged, load.keys)
 
 
-def most_common_secret(spark: SparkSession, root: str) -> DataFrame:
-    """One row: the most frequent non-null shared secret among landed alerts (ties: smallest)."""
+def check_shared_secret(spark: SparkSession, root: str, expected_secret: str) -> DataFrame:
+    """Flag alert lines whose shared secret is missing or differs from the expected one, which the caller has to know."""
     load = alert_load(spark, root)
-    secrets = load.staged.select(F.try_variant_get("alert", "$.sharedSecret", "string").alias("s")) \
-        .where(F.col("s").isNotNull())
-    return secrets.groupBy("s").count().orderBy(F.desc("count"), "s").limit(1)
-
-
-def check_shared_secret(spark: SparkSession, root: str, expected_secret: str | None = None) -> DataFrame:
-    """Flag alert lines whose shared secret is missing or differs from the expected one.
-
-    Without `expected_secret`, the most frequent secret in the data is
-    expected (one small aggregate, read before the check).
-    """
-    load = alert_load(spark, root)
-    if expected_secret is None:
-        top = most_common_secret(spark, root).first()
-        expected_secret = top[0] if top else ""
     return A.secret_check(load.staged, load.keys, expected_secret)
 
 

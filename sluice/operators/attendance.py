@@ -138,7 +138,8 @@ def newest_per_id(typed: DataFrame) -> DataFrame:
     """Per id: latest modification, then greatest status, date and partition (nulls lowest), then the greatest other values."""
     first = ["modified_on", "attendance_status", "attendance_date", "year", "month", "day"]
     rest = [c for c in TYPED_COLUMNS if c not in ("id", *first)]
-    return typed.groupBy("id").agg(F.max(F.struct(*first, *rest)).alias("r")).select("id", "r.*").select(*TYPED_COLUMNS)
+    # dealt out by id first: the aggregation sorts its input, which would be all rows of a large file split
+    return typed.repartition("id").groupBy("id").agg(F.max(F.struct(*first, *rest)).alias("r")).select("id", "r.*").select(*TYPED_COLUMNS)
 
 
 def upsert_newer(target: DataFrame, source: DataFrame) -> DataFrame:

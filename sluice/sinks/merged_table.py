@@ -39,7 +39,7 @@ def merge_changes(folder: LoadFolder, table: str, changes: DataFrame, beside: di
     if stored is None:
         stored = changes.limit(0)
     path = work_dir(spark, "merge")
-    new = changes.join(stored.select("id", *was), "id", "left").where("was_modified_on is null or modified_on > was_modified_on")
+    new = changes.join(stored.select("id", *was).hint("merge"), "id", "left").where("was_modified_on is null or modified_on > was_modified_on")
     new.write.parquet(path)
     new = spark.read.parquet(path)
     same_day = F.struct(*DAY).eqNullSafe(F.struct(*[F.col(f"was_{c}").alias(c) for c in DAY]))
@@ -49,7 +49,9 @@ def merge_changes(folder: LoadFolder, table: str, changes: DataFrame, beside: di
         *[F.col(f"was_{c}").alias(c) for c in DAY], F.lit(0).alias("inserted"), F.lit(0).alias("replaced"), F.lit(1).alias("moved_out"))
     counts = put.union(moved).groupBy(*DAY).agg(*[F.sum(c).alias(c) for c in ("inserted", "replaced", "moved_out")])
     changed = counts.select(*DAY)
-    kept = stored.join(changed, DAY, "left_semi").join(new.select("id"), "id", "left_anti").select(*columns)
+    # ids grow with the table, so no task may hold all of them; days are few
+    kept = stored.join(F.broadcast(changed), DAY, "left_semi").join(new.select("id").hint("merge"), "id", "left_anti").select(*columns)
+    rows = kept.unionByName(new.select(*columns)).hint("rebalance", *DAY)  # a task sorts what it writes: a day, or a part of a large one
     before = stored.select(*DAY).join(changed, DAY, "left_semi").groupBy(*DAY).agg(F.count("*").alias("before"))
     # a replaced row that stays in its day takes nothing away; one from elsewhere adds to its new day
     stays = new.where(same_day).groupBy(*DAY).agg(F.count("*").alias("stays"))
@@ -57,4 +59,4 @@ def merge_changes(folder: LoadFolder, table: str, changes: DataFrame, beside: di
     log = counts.join(before, DAY, "left").join(stays, DAY, "left").select(
         F.lit(run).alias("run"), *DAY, "inserted", "replaced", "moved_out",
         (known("before") + F.col("inserted") + F.col("replaced") - known("stays") - F.col("moved_out")).alias("stored"))
-    return folder.commit({table: kept.unionByName(new.select(*columns)), "merge_log": log, **(beside or {})}, feeds={table: ("parquet", DAY)})
+    return folder.commit({table: rows, "merge_log": log, **(beside or {})}, feeds={table: ("parquet", DAY)})
